@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly two whole numbers joined by one '-'.
-RANGE_PATTERN = r"^([0-9]+)-([0-9]+)$"
+RANGE_PATTERN = r"\A([0-9]+)-([0-9]+)\z"
 
 
 def range_bounds(c) -> tuple[Column, Column]:
