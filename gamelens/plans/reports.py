@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions.ratings import positive_share, tier
@@ -283,20 +283,19 @@ REPORT_INPUT_COLUMNS = (
 def run_reports(listings: DataFrame, out_dir: str) -> DataFrame:
     """Build all thirteen reports from one cached read and save each as CSV.
 
-    Each report is written to ``out_dir/<report>``, replacing earlier output, and its
-    row count is observed during the write, so every report costs one action.  A rerun
-    after a stop rewrites every folder, leaving thirteen complete, identical folders.
-    Returns one row per report: ``report, row_count``.
+    Each report is written to ``out_dir/<report>``, replacing earlier output, and then
+    counted from the cached input.  A rerun after a stop rewrites every folder, leaving
+    thirteen complete, identical folders.  Returns one row per report:
+    ``report, row_count``.
     """
     spark = listings.sparkSession
     source = listings.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
         for name, (build, single_file) in REPORTS.items():
-            seen = Observation(name)
-            report = build(source).observe(seen, F.count(F.lit(1)).alias("rows"))
+            report = build(source)
             write_csv(report, f"{out_dir.rstrip('/')}/{name}", single_file=single_file)
-            counts.append((name, int(seen.get["rows"])))
+            counts.append((name, report.count()))
     finally:
         source.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")

@@ -111,3 +111,27 @@ def test_group_mean_nan_and_null(spark):
 def test_top_k_is_planned_without_full_sort(spark, small_dir):
     plan = P.top_owners(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_report_suite_writes_thirteen_folders_that_read_back(spark, odd_dir):
+    import os
+    import tempfile
+
+    from gamelens.sources.csv import read_catalog_csv
+    from gamelens.sources.tables import read_listings
+
+    out = tempfile.mkdtemp(prefix="suite-")
+    listings = read_listings(spark, odd_dir)
+    counts = {r.report: r.row_count for r in P.run_reports(listings, out).collect()}
+    assert set(counts) == set(P.REPORTS) and len(counts) == 13
+    key = lambda r: tuple(repr(x) for x in r)
+    for name, (build, _) in P.REPORTS.items():
+        expected = build(listings)
+        back = read_catalog_csv(spark, os.path.join(out, name), schema=expected.schema, keep_empty_strings=True)
+        got_rows, exp_rows = back.collect(), expected.collect()
+        assert len(got_rows) == counts[name] == len(exp_rows), name
+        if name == "top_owners":
+            assert [tuple(r) for r in got_rows] == [tuple(r) for r in exp_rows]
+        assert sorted(got_rows, key=key) == sorted(exp_rows, key=key), name
+    again = {r.report: r.row_count for r in P.run_reports(listings, out).collect()}
+    assert again == counts
