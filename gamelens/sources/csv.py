@@ -62,11 +62,14 @@ def read_catalog_csv(
 
     Malformed records are read permissively: missing fields become null, extra fields
     are dropped and unparsable numbers become null.  ``keep_empty_strings`` keeps a
-    quoted empty field as ``''`` instead of null, for exact round trips.
+    quoted empty field as ``''`` instead of null, for exact round trips (a one-column
+    file always reads it as null; see ``write_csv``).
     """
     reader = spark.read.options(**READ_OPTIONS).option("escape", escape)
     if multi_line:
         reader = reader.option("multiLine", "true")
+    if schema is not None and len(schema.fields) == 1:
+        keep_empty_strings = False
     if keep_empty_strings:
         reader = reader.option("emptyValue", EMPTY_MARKER)
     if schema is None:
@@ -91,9 +94,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     ``single_file`` coalesces to one part file; use it only for small results such as
     aggregated reports, since it funnels all rows through one task.
+
+    A one-column table writes null as ``""``: an empty line would be skipped by CSV
+    readers and the row lost.  Such a file cannot tell null from an empty string, and
+    reads both back as null.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    options = dict(WRITE_OPTIONS)
+    if len(df.columns) == 1:
+        options["nullValue"] = '""'
+    out.write.mode("overwrite").options(**options).csv(path)
 
 
 def stringify(df: DataFrame) -> DataFrame:
