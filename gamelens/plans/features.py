@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,16 +172,15 @@ FROM listings l JOIN idx ON l.platforms = idx.platforms CROSS JOIN k CROSS JOIN
 
 # --- feature preparation export -----------------------------------------------------
 
-def prepare_features(listings: DataFrame) -> DataFrame:
-    """Clean, derive measures, encode platforms, scale playtime and assemble features.
+def prepare_features(cleaned: DataFrame) -> DataFrame:
+    """Derive measures, encode platforms, scale playtime and assemble features.
 
-    The platform indexer is fitted on the cleaned table before rows without a
+    Takes the cleaned catalogue.  The platform indexer is fitted before rows without a
     playtime are dropped; the scaler is fitted after.  Returns 28 columns: the 18
     listing columns, release_year, total_ratings, rating_ratio, rating_category,
     label, platformsIndex and the vectors platformsVec, average_playtime_vec,
     scaled_playtime and rawFeatures.
     """
-    cleaned = C.clean_catalog(listings, RULES)
     derived = M.with_popularity_label(M.with_tier(M.with_share(M.with_total(cleaned))))
     platforms = FE.fit_one_hot(derived, "platforms", "platformsIndex", "platformsVec")
     encoded = platforms.transform(derived)
@@ -199,13 +199,19 @@ def build_feature_table(listings: DataFrame, out_dir: str) -> DataFrame:
     """Profile the input, export the prepared features as text CSV, return the export.
 
     Writes ``out_dir/profile`` (per-column statistics), ``out_dir/null_audit`` (nulls
-    before and after cleaning) and ``out_dir/table`` (the 28 text columns).
+    before and after cleaning) and ``out_dir/table`` (the 28 text columns).  The
+    cleaned catalogue is cached once: the audit, both encoder fits and the export all
+    read it, and its dedupe is the job's only shuffle of the full table.
     """
     out_dir = out_dir.rstrip("/")
     write_csv(P.describe_columns(listings), f"{out_dir}/profile", single_file=True)
-    write_csv(P.null_audit(listings, C.clean_catalog(listings, RULES)), f"{out_dir}/null_audit", single_file=True)
-    table = stringify(prepare_features(listings))
-    write_csv(table, f"{out_dir}/table")
+    cleaned = C.clean_catalog(listings, RULES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv(P.null_audit(listings, cleaned), f"{out_dir}/null_audit", single_file=True)
+        table = stringify(prepare_features(cleaned))
+        write_csv(table, f"{out_dir}/table")
+    finally:
+        cleaned.unpersist()
     schema = ", ".join(f"`{c}` string" for c in table.columns)
     return listings.sparkSession.read.options(**READ_OPTIONS).schema(schema).csv(f"{out_dir}/table")
 
