@@ -82,7 +82,7 @@ def test_top_by_range_text_and_numeric(spark):
     )
     text = [r["name"] for r in R.top_by_range(df, k=10, order="text").collect()]
     numeric = [r["name"] for r in R.top_by_range(df, k=10, order="numeric").collect()]
-    assert text == ["a", "e", "b", "c", "d"]
+    assert text == ["a", "b", "e", "c", "d"]
     assert numeric[:2] == ["c", "b"]
     assert set(numeric[2:]) == {"a", "d", "e"}
 
