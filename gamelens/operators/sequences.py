@@ -77,12 +77,12 @@ def previous_in_order(
     With ``distinct_on``, a row equal to the previous row in that column (a
     redelivered copy, adjacent after sorting since copies are identical) is dropped
     in the same pass.  ``key``, ``values`` and ``distinct_on`` must be plain numeric or
-    text columns.
+    text columns.  Without ``partitions`` the range count is the session's shuffle
+    partitions, which adaptive execution may coalesce.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     watch = [key] + values + ([distinct_on] if distinct_on and distinct_on not in values else [])
-    ordered = _checkpointed(df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order))
+    ranged = df.repartitionByRange(partitions, key, *order) if partitions else df.repartitionByRange(key, *order)
+    ordered = _checkpointed(ranged.sortWithinPartitions(key, *order))
 
     last = ordered.groupBy(F.spark_partition_id().alias(PID)).agg(
         F.max(F.struct(*[F.col(c) for c in [key] + order], *[F.col(c).alias(f"_w{i}") for i, c in enumerate(watch)])).alias("t")

@@ -33,8 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; set it to a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="gamelens-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_KEY, root)
+    except Exception:
+        return spark.sparkContext.getCheckpointDir() or root
     return root
 
 
