@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions.ratings import positive_share, tier
 from gamelens.operators import reports as R
-from gamelens.sources.csv import write_csv
+from gamelens.sources.csv import READ_OPTIONS, write_csv
 from gamelens.sources.tables import read_listings
 from gamelens.workspace import job_folder
 
@@ -280,25 +282,53 @@ REPORT_INPUT_COLUMNS = (
 )
 
 
-def run_reports(listings: DataFrame, out_dir: str) -> DataFrame:
+def per_game_counts() -> dict:
+    """Row counts of the per-game reports, as aggregates over the suite's input."""
+    rows = F.count(F.lit(1))
+    return {
+        "rating_ratio": rows,
+        "owner_playtime": rows,
+        "rating_efficiency": rows,
+        "english_games": F.count_if(F.col("english") == 1),
+        "achievement_ratings": rows,
+    }
+
+
+def run_reports(listings: DataFrame, out_dir: str, parallel: int = 4) -> DataFrame:
     """Build all thirteen reports from one cached read and save each as CSV.
 
-    Each report is written to ``out_dir/<report>``, replacing earlier output, and then
-    counted from the cached input.  A rerun after a stop rewrites every folder, leaving
-    thirteen complete, identical folders.  Returns one row per report:
-    ``report, row_count``.
+    The input's report columns are cached and materialised by one aggregate that also
+    yields the per-game reports' row counts.  The thirteen writes are independent
+    jobs and are submitted from ``parallel`` driver threads, so small reports do not
+    queue behind large ones.  Each goes to ``out_dir/<report>``, replacing earlier
+    output; aggregated reports are counted from the small files just written.  A
+    rerun after a stop rewrites every folder, leaving thirteen complete, identical
+    folders.  Returns one row per report: ``report, row_count``.
     """
     spark = listings.sparkSession
+    out_dir = out_dir.rstrip("/")
     source = listings.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+
+    def save(item):
+        name, (build, single_file) = item
+        report = build(source)
+        write_csv(report, f"{out_dir}/{name}", single_file=single_file)
+        if not single_file:
+            return name, None
+        schema = ", ".join(f"`{c}` string" for c in report.columns)
+        return name, spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{out_dir}/{name}").count()
+
     try:
-        for name, (build, single_file) in REPORTS.items():
-            report = build(source)
-            write_csv(report, f"{out_dir.rstrip('/')}/{name}", single_file=single_file)
-            counts.append((name, report.count()))
+        aggregates = per_game_counts()
+        row = source.agg(*[c.alias(n) for n, c in aggregates.items()]).first()
+        counts = {n: int(row[n]) for n in aggregates}
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for name, n in pool.map(save, REPORTS.items()):
+                if n is not None:
+                    counts[name] = n
     finally:
         source.unpersist()
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    return spark.createDataFrame([(n, counts[n]) for n in REPORTS], "report string, row_count bigint")
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
