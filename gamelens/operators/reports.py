@@ -150,3 +150,8 @@ def rating_ratio(df: DataFrame) -> DataFrame:
 def rating_efficiency(df: DataFrame, on_zero: float = NO_NEGATIVE_EFFICIENCY) -> DataFrame:
     """positive / negative per game, ``on_zero`` without negative ratings."""
     return with_ratio(df, "positive_ratings", "negative_ratings", "efficiency", on_zero=on_zero)
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a report in its order (a bounded top-k, not a full sort)."""
+    return df.limit(n)

@@ -242,7 +242,7 @@ FROM s GROUP BY 1
 
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the genre report in its order, as shown before saving."""
-    return genre_counts(spark, data_dir).limit(n)
+    return R.preview(genre_counts(spark, data_dir), n)
 
 
 PREVIEW_SQL = """
