@@ -256,20 +256,21 @@ LIMIT 20
 
 # --- the suite ----------------------------------------------------------------------
 
-# Report name -> builder over the listings DataFrame.  The name is also the folder the
-# report is saved in.  Aggregated reports are small and saved as one part file;
-# per-game listings keep the input's parallelism.
+# Report name -> (builder over the listings DataFrame, single file).  The name is also
+# the folder the report is saved in.  Reports whose size is bounded whatever the data
+# (tag vocabularies, bands, years, top ten) are saved as one part file; per-game and
+# per-developer reports keep their parallelism, in sorted part-file order.
 REPORTS = {
     "genre_counts": (lambda df: R.tag_counts(df, "genres", "genre"), True),
     "platform_counts": (lambda df: R.tag_counts(df, "platforms", "platform"), True),
     "rating_ratio": (R.rating_ratio, False),
     "price_ranges": (lambda df: R.band_counts(df), True),
-    "developer_counts": (lambda df: R.group_counts(df, "developer"), True),
+    "developer_counts": (lambda df: R.group_counts(df, "developer"), False),
     "owner_playtime": (R.owner_playtime, False),
     "rating_efficiency": (R.rating_efficiency, False),
     "release_years": (lambda df: R.year_counts(df), True),
     "top_owners": (lambda df: R.top_by_range(df, order="text"), True),
-    "developer_avg_price": (lambda df: R.group_mean(df, "developer", "price", "avg_price"), True),
+    "developer_avg_price": (lambda df: R.group_mean(df, "developer", "price", "avg_price"), False),
     "english_games": (lambda df: R.flagged(df), False),
     "category_avg_price": (lambda df: R.tag_mean(df, "categories", "price", "avg_price", "category"), True),
     "achievement_ratings": (R.achievement_ratings, False),
@@ -301,7 +302,7 @@ def run_reports(listings: DataFrame, out_dir: str, parallel: int = 4) -> DataFra
     yields the per-game reports' row counts.  The thirteen writes are independent
     jobs and are submitted from ``parallel`` driver threads, so small reports do not
     queue behind large ones.  Each goes to ``out_dir/<report>``, replacing earlier
-    output; aggregated reports are counted from the small files just written.  A
+    output; the other reports are counted from the files just written.  A
     rerun after a stop rewrites every folder, leaving thirteen complete, identical
     folders.  Returns one row per report: ``report, row_count``.
     """
@@ -309,17 +310,18 @@ def run_reports(listings: DataFrame, out_dir: str, parallel: int = 4) -> DataFra
     out_dir = out_dir.rstrip("/")
     source = listings.select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
+    aggregates = per_game_counts()
+
     def save(item):
         name, (build, single_file) = item
         report = build(source)
         write_csv(report, f"{out_dir}/{name}", single_file=single_file)
-        if not single_file:
+        if name in aggregates:
             return name, None
         schema = ", ".join(f"`{c}` string" for c in report.columns)
         return name, spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{out_dir}/{name}").count()
 
     try:
-        aggregates = per_game_counts()
         row = source.agg(*[c.alias(n) for n, c in aggregates.items()]).first()
         counts = {n: int(row[n]) for n in aggregates}
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
