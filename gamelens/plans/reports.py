@@ -354,3 +354,32 @@ UNION ALL SELECT 'english_games', (SELECT count(*) FROM listings WHERE english =
 UNION ALL SELECT 'category_avg_price', (SELECT count(DISTINCT t.g) FROM listings, unnest(string_split(listings.categories, ';')) AS t(g))
 UNION ALL SELECT 'achievement_ratings', (SELECT count(*) FROM listings)
 """
+
+
+def publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games per publisher, most prolific first (null is a group)."""
+    return R.group_counts(read_listings(spark, data_dir), "publisher")
+
+
+PUBLISHER_COUNTS_SQL = """
+SELECT publisher, count(*) AS count
+FROM listings
+GROUP BY publisher
+ORDER BY count DESC, publisher NULLS LAST
+"""
+
+
+def developer_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games per developer with names trimmed and lower-cased, so spelling variants of
+    one studio ('Quillmoth Interactive', ' quillmoth interactive') count together."""
+    listings = read_listings(spark, data_dir)
+    names = listings.select(F.lower(F.trim(F.col("developer"))).alias("developer"))
+    return R.group_counts(names, "developer")
+
+
+DEVELOPER_COUNTS_NORMALIZED_SQL = """
+SELECT lower(trim(developer)) AS developer, count(*) AS count
+FROM listings
+GROUP BY 1
+ORDER BY count DESC, developer NULLS LAST
+"""

@@ -28,6 +28,8 @@ CASES = [
     (P.category_counts, P.CATEGORY_COUNTS_SQL),
     (P.rating_tier_counts, P.RATING_TIER_COUNTS_SQL),
     (P.preview, P.PREVIEW_SQL),
+    (P.publisher_counts, P.PUBLISHER_COUNTS_SQL),
+    (P.developer_counts_normalized, P.DEVELOPER_COUNTS_NORMALIZED_SQL),
 ]
 
 
