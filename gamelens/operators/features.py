@@ -8,7 +8,7 @@ Vectors are turned into arrays (``vector_to_array``) at the boundary of a job.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -100,10 +100,10 @@ def fit_one_hot(df: DataFrame, col: str, index_col: str, vec_col: str, handle_in
     labels = list(idx.labelsArray[0])
     require_categories(labels)
     num_values = len(labels) + (1 if handle_invalid == "keep" else 0)
-    enc = one_hot_encoder(index_col, vec_col).fit(present.limit(0).select(F.lit(0.0).alias(index_col)).transform(
-        lambda d: d.withColumn(index_col, F.col(index_col).alias(index_col, metadata={"ml_attr": {"type": "nominal", "num_vals": num_values}}))
-    ))
-    return FittedOneHot(idx, enc, index_col, num_values)
+    fitted = FittedOneHot(idx, None, index_col, num_values)
+    # The encoder reads the category count from the metadata, so it fits on no rows.
+    fitted.encoder_model = one_hot_encoder(index_col, vec_col).fit(fitted.index(present.limit(0)))
+    return fitted
 
 
 def standardize(df: DataFrame, col: str, out: str, with_mean: bool = False) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from gamelens.operators import reports as R
 from gamelens.plans import reports as P
