@@ -23,21 +23,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder there would be lost with the executor that wrote them.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    master = (context.master if context is not None else "") or ""
+    if context is None or not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; set it to a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="gamelens-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     try:
         spark.conf.set(CHECKPOINT_KEY, root)
     except Exception:
-        return spark.sparkContext.getCheckpointDir() or root
+        return context.getCheckpointDir() or root
     return root
 
 
