@@ -85,3 +85,44 @@ def test_previous_row_matches_brute_force(spark, items, parts):
         expected[cur[0]] = prev[3] if prev is not None and prev[1] == cur[1] else None
     assert got == expected
     assert not any(isinstance(v, float) and math.isnan(v) for v in got.values())
+
+
+texts = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\\\t;é名')), max_size=8))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(texts, texts, st.one_of(st.none(), st.floats(allow_infinity=False))), min_size=1, max_size=20))
+def test_written_csv_reads_back_and_ingests_exactly(spark, rows):
+    import glob
+    import os
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from gamelens.sources import csv_lines as L
+    from gamelens.sources.csv import read_catalog_csv, write_csv
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType()),
+                           T.StructField("b", T.StringType()), T.StructField("x", T.DoubleType())])
+    data = [(i,) + r for i, r in enumerate(rows)]
+    df = spark.createDataFrame(data, schema)
+    out = os.path.join(tempfile.mkdtemp(prefix="prop-csv-"), "t")
+    write_csv(df, out, single_file=True)
+    key = lambda r: r[0]
+    back = sorted(read_catalog_csv(spark, out, schema=schema, keep_empty_strings=True).collect(), key=key)
+    same = lambda u, v: (u != u and v != v) or u == v
+    assert len(back) == len(data)
+    for got, exp in zip(back, data):
+        assert all(same(g, e) for g, e in zip(got, exp)), (got, exp)
+
+    part = glob.glob(os.path.join(out, "part-*.csv"))[0]
+    with open(part, encoding="utf-8") as fh:
+        lines = fh.read().split("\n")
+    if lines and lines[-1] == "":
+        lines = lines[:-1]
+    table = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no int, line string")
+    classified = L.classify(table, schema)
+    assert classified.where("kind = 'quarantined'").count() == 0
+    ingested = sorted(L.typed_records(classified, schema).collect(), key=key)
+    for got, exp in zip(ingested, data):
+        assert all(same(g, e) for g, e in zip(got, exp)), (got, exp)
