@@ -61,7 +61,8 @@ def hourly_crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_CRAWL_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT snapshot_id, appid, crawled_at FROM listing_snapshots
            WHERE received_at <= crawled_at + INTERVAL 24 HOURS)
-SELECT time_bucket(INTERVAL 1 HOUR, crawled_at) AS window_start, count(*) AS crawls, count(DISTINCT appid) AS listings
+SELECT to_timestamp(floor(epoch(crawled_at) / 3600) * 3600) AS window_start, count(*) AS crawls,
+       count(DISTINCT appid) AS listings
 FROM d GROUP BY 1
 """
 
