@@ -35,10 +35,19 @@ def dedupe(df: DataFrame, keys, prefer=()) -> DataFrame:
 
 
 def drop_missing(df: DataFrame, cols=None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``cols``; all columns when None."""
-    if cols is None:
-        return df.na.drop(how="any")
-    return df.na.drop(how="any", subset=list(cols))
+    """Drop rows with a null (or, in floating columns, NaN) in any of ``cols``; all
+    columns when None.
+
+    Written as plain ``IS NOT NULL`` / ``NOT isnan`` conjunctions, which Catalyst pushes
+    into the Parquet scan (and below a dedupe on the same keys).
+    """
+    keep = None
+    for c in list(cols) if cols is not None else df.columns:
+        present = F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            present = present & ~F.isnan(c)
+        keep = present if keep is None else keep & present
+    return df if keep is None else df.where(keep)
 
 
 def fill_missing(df: DataFrame, defaults: dict) -> DataFrame:
