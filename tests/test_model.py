@@ -77,3 +77,12 @@ def test_learning_beats_majority_on_a_separable_signal(spark):
     model = MO.fit_classifier(data.where("side = 'train'"), 10, 0.01, 0.8)
     n, acc, maj = P._test_scores(model, data)
     assert acc > maj
+
+
+def test_unseen_genre_gets_an_all_zero_encoding(spark):
+    train = spark.createDataFrame([("a", 1.0, 1.0), ("a", 2.0, 1.0), ("b", 3.0, 2.0)], "genre string, price double, achievements double")
+    test = spark.createDataFrame([("c", 1.0, 1.0), ("b", 1.0, 1.0), ("a", 1.0, 1.0)], "genre string, price double, achievements double")
+    features = P.fit_features(train, "keep")
+    got = {r.genre: list(r.v) for r in features.transform(test).select("genre", P.FE.as_array("genre_vec").alias("v")).collect()}
+    assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "c": [0.0, 0.0]}
+    assert features.slot_names() == ["a", "b", "price", "achievements"]
