@@ -80,3 +80,49 @@ def test_feature_table_exports_28_text_columns(spark, small_dir):
     assert out.columns[-5:] == ["platformsIndex", "platformsVec", "average_playtime_vec", "scaled_playtime", "rawFeatures"]
     assert out.where(F.col("average_playtime").isNull()).count() == 0
     assert out.count() > 0
+
+
+def _vector(text):
+    """Parse a dense '[1.0,2.0]' or sparse '(3,[1],[1.0])' vector string."""
+    if text.startswith("["):
+        return [float(x) for x in text.strip("[]").split(",") if x]
+    size, rest = text[1:-1].split(",", 1)
+    idx_part, val_part = rest.split("],[")
+    out = [0.0] * int(size)
+    idx = [int(x) for x in idx_part.strip("[").split(",") if x]
+    vals = [float(x) for x in val_part.strip("]").split(",") if x]
+    for i, v in zip(idx, vals):
+        out[i] = v
+    return out
+
+
+def test_feature_table_slots_match_a_recomputation(spark, small_dir):
+    import math
+
+    from gamelens.operators import cleaning as C
+    from gamelens.sources.tables import read_listings
+
+    cleaned = C.clean_catalog(read_listings(spark, small_dir)).collect()
+    freq = {}
+    for r in cleaned:
+        freq[r.platforms] = freq.get(r.platforms, 0) + 1
+    order = sorted(freq, key=lambda p: (-freq[p], p))
+    index = {p: i for i, p in enumerate(order)}
+    plays = [r.average_playtime for r in cleaned if r.average_playtime is not None]
+    mean = sum(plays) / len(plays)
+    std = math.sqrt(sum((x - mean) ** 2 for x in plays) / (len(plays) - 1))
+    by_key = {(r.appid, r.name): r for r in cleaned}
+
+    out = P.feature_table(spark, small_dir).collect()
+    assert len(out) == len(plays)
+    for row in out:
+        src = by_key[(int(row.appid), row.name)]
+        i = index[src.platforms]
+        assert float(row.platformsIndex) == float(i)
+        onehot = [1.0 if j == i else 0.0 for j in range(len(order) - 1)]
+        assert _vector(row.platformsVec) == onehot
+        scaled = src.average_playtime / std if std else 0.0
+        assert abs(_vector(row.scaled_playtime)[0] - scaled) < 1e-9
+        raw = _vector(row.rawFeatures)
+        total = src.positive_ratings + src.negative_ratings
+        assert abs(raw[0] - scaled) < 1e-9 and raw[1] == src.price and raw[2] == total and raw[3:] == onehot
