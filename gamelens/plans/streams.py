@@ -40,7 +40,7 @@ def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest crawl of every listing, kept by upserting each streamed batch."""
     table, ckpt = _folders(spark, "listing_state_upsert", data_dir)
     SF.upsert_listing_state(spark, table_stream_source(data_dir, SNAPSHOTS), table, ckpt).awaitTermination()
-    return SF.read_listing_state(spark, table)
+    return SF.read_listing_state(spark, ckpt)
 
 
 LISTING_STATE_UPSERT_SQL = """

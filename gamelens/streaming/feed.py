@@ -1,7 +1,7 @@
 """Streaming jobs over the crawl feed.
 
 * ``ingest_snapshots``   -- append each crawl once to a Parquet table.
-* ``upsert_listing_state`` -- keep the latest crawl per listing in a keyed table.
+* ``upsert_listing_state`` -- keep the latest crawl per listing in a keyed state table.
 * ``hourly_crawl_counts`` -- crawls and listings per hour of crawl time.
 * ``quarantine_late``    -- set aside crawls received over a day after they were made.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gamelens.operators.snapshots import delay_seconds, is_late, latest_per_key
+from gamelens.operators.snapshots import delay_seconds, is_late
 from gamelens.schema import SNAPSHOTS_SCHEMA
-from gamelens.streaming.sinks import VersionedTable
+from gamelens.streaming.sinks import ChangeLog
 
 STATE_COLUMNS = [
     "appid", "snapshot_id", "crawled_at", "positive_ratings", "negative_ratings",
@@ -60,45 +60,35 @@ def ingest_snapshots(
     return _start(unique.writeStream.format("parquet").outputMode("append"), checkpoint, once).start(table)
 
 
-def _merge_latest(state: VersionedTable):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.where(F.col("appid").isNotNull()).select(*STATE_COLUMNS)
-        held = state.previous(spark, batch_id)
-        merged = latest_per_key(held.unionByName(fresh), "appid", cols=STATE_COLUMNS)
-        state.write(merged.select(*STATE_COLUMNS), batch_id)
-
-    return merge
-
-
 def upsert_listing_state(
     spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Merge each batch into a state table holding the latest crawl per appid.
-
-    Latest means greatest crawled_at, then greatest snapshot_id; an older late crawl
-    never replaces a newer one and a redelivered copy changes nothing.
+    """Keep the latest crawl per appid in a state table merged batch by batch.
+
+    The table is the streaming aggregation's state store: each batch merges its crawls
+    into the held row of their appid (``max`` over crawled_at, then snapshot_id), so a
+    late crawl older than the held one never replaces it and a redelivered copy changes
+    nothing.  Only the appids a batch changed are touched, and the changed rows are
+    also written to ``table`` as a change log for downstream readers.  Read the current
+    table with ``read_listing_state``.
     """
-    state = VersionedTable(table, STATE_SCHEMA)
-    feed = read_feed(spark, source, max_files)
-    return _start(feed.writeStream.foreachBatch(_merge_latest(state)), checkpoint, once).start()
-
-
-def read_listing_state(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(table, STATE_SCHEMA).read(spark)
-
+    values = [c for c in STATE_COLUMNS if c not in ("appid", "crawled_at", "snapshot_id")]
+    latest = (
+        read_feed(spark, source, max_files)
+        .where(F.col("appid").isNotNull())
+        .groupBy("appid")
+        .agg(F.max(F.struct("crawled_at", "snapshot_id", *values)).alias("latest"))
+        .select("appid", *[F.col(f"latest.{c}").alias(c) for c in ["snapshot_id", "crawled_at"] + values])
+    )
+    log = ChangeLog(table, STATE_SCHEMA)
+    writer = latest.writeStream.outputMode("update").foreachBatch(log.write)
+    return _start(writer, checkpoint, once).start()
 
-def _merge_hourly(table: VersionedTable):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select(F.col("window.start").alias("window_start"), "appid", F.col("count").alias("crawls"))
-        held = table.previous(spark, batch_id)
-        keys = fresh.select(F.col("window_start").alias("_w"), F.col("appid").alias("_a"))
-        same = (held["window_start"] == keys["_w"]) & held["appid"].eqNullSafe(keys["_a"])
-        kept = held.join(keys, same, "left_anti")
-        table.write(kept.unionByName(fresh), batch_id)
 
-    return merge
+def read_listing_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current state table of ``upsert_listing_state``, read from its state store."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.appid").alias("appid"), "value.max.*").select(*STATE_COLUMNS)
 
 
 def hourly_crawl_counts(
@@ -108,9 +98,10 @@ def hourly_crawl_counts(
     """Count distinct crawls per (hour, listing), leaving out crawls received too late.
 
     Crawls received more than ``lateness_hours`` after they were made are dropped by
-    rule; the same limit is the watermark that lets the job forget closed hours.
-    Copies are removed per snapshot id; updated (hour, listing) counts replace the
-    held ones in a keyed table, read back by ``read_hourly_counts``.
+    rule; the same limit is the watermark that closes hours and evicts their state.
+    Copies are removed per snapshot id.  Each batch appends only the (hour, listing)
+    counts it changed to a change log; ``read_hourly_counts`` takes the newest count
+    per key and sums per hour.
     """
     feed = read_feed(spark, source, max_files)
     on_time = feed.where(~is_late(lateness_hours))
@@ -118,15 +109,16 @@ def hourly_crawl_counts(
         on_time.withWatermark("crawled_at", f"{lateness_hours} hours")
         .dropDuplicates(["snapshot_id", "crawled_at"])
         .groupBy(F.window("crawled_at", "1 hour"), "appid")
-        .count()
+        .agg(F.count(F.lit(1)).alias("crawls"))
+        .select(F.col("window.start").alias("window_start"), "appid", "crawls")
     )
-    out = VersionedTable(table, HOURLY_SCHEMA)
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_merge_hourly(out)), checkpoint, once).start()
+    log = ChangeLog(table, HOURLY_SCHEMA)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, once).start()
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """window_start, crawls (distinct crawls) and listings (distinct non-null appids)."""
-    per_listing = VersionedTable(table, HOURLY_SCHEMA).read(spark)
+    per_listing = ChangeLog(table, HOURLY_SCHEMA).latest(spark, ["window_start", "appid"])
     return per_listing.groupBy("window_start").agg(
         F.sum("crawls").cast("long").alias("crawls"), F.count("appid").alias("listings")
     )

@@ -1,11 +1,4 @@
-"""Sinks for streaming jobs whose output is a keyed table rather than an append log.
-
-``VersionedTable`` stores one full copy of the table per micro-batch under
-``<root>/v=<batch id>`` and records each finished copy in ``<root>/_commits``.  A
-replayed batch rewrites its own version from the same previous version, so replays
-are idempotent; readers take the newest committed version.  Old versions are kept
-for readers that are still on them; retention is left to the operator of the table.
-"""
+"""Sink for streaming jobs whose output is a keyed table rather than an append log."""
 
 from __future__ import annotations
 
@@ -15,38 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class VersionedTable:
+class ChangeLog:
+    """Changed rows of a keyed streaming result, one folder per micro-batch.
+
+    Each batch writes only the keys it updated to ``<root>/batch_id=<id>``; a replayed
+    batch rewrites its own folder, so replays are harmless.  The current table is the
+    newest row per key (``latest``): merge on read, so a batch costs what it changed,
+    not the size of the table.
+    """
+
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.root}/batch_id={int(batch_id)}"
+        )
+
+    def latest(self, spark: SparkSession, keys) -> DataFrame:
+        """Newest row per key over all batches (null keys are keys too)."""
         try:
-            return spark.read.parquet(f"{self.root}/_commits")
+            log = spark.read.schema(T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(self.root)
         except AnalysisException:
-            return None
-
-    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        commits = self._commits(spark)
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        return commits.agg(F.max("version")).first()[0]
-
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        """The given version, or the newest committed one (empty before the first)."""
-        v = self.latest_version(spark) if version is None else version
-        if v is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        spark = df.sparkSession
-        spark.createDataFrame([(int(version),)], "version bigint").write.mode("append").parquet(f"{self.root}/_commits")
-
-    def previous(self, spark: SparkSession, version: int) -> DataFrame:
-        """The newest committed version older than ``version`` (what a batch builds on)."""
-        v = self.latest_version(spark, before=version)
-        return self.read(spark, v) if v is not None else spark.createDataFrame([], self.schema)
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        newest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_row"))
+        return newest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*[f.name for f in self.schema.fields])

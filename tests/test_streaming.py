@@ -42,10 +42,10 @@ def _stage(paths, upto, target):
 
 
 FEED_JOBS = [
-    ("ingest", SF.ingest_snapshots, lambda s, t: s.read.parquet(t), P.SNAPSHOT_STREAM_INGEST_SQL),
-    ("state", SF.upsert_listing_state, SF.read_listing_state, P.LISTING_STATE_UPSERT_SQL),
-    ("hourly", SF.hourly_crawl_counts, SF.read_hourly_counts, P.HOURLY_CRAWL_COUNTS_SQL),
-    ("late", SF.quarantine_late, lambda s, t: s.read.parquet(t), P.LATE_SNAPSHOT_QUARANTINE_SQL),
+    ("ingest", SF.ingest_snapshots, lambda s, t, c: s.read.parquet(t), P.SNAPSHOT_STREAM_INGEST_SQL),
+    ("state", SF.upsert_listing_state, lambda s, t, c: SF.read_listing_state(s, c), P.LISTING_STATE_UPSERT_SQL),
+    ("hourly", SF.hourly_crawl_counts, lambda s, t, c: SF.read_hourly_counts(s, t), P.HOURLY_CRAWL_COUNTS_SQL),
+    ("late", SF.quarantine_late, lambda s, t, c: s.read.parquet(t), P.LATE_SNAPSHOT_QUARANTINE_SQL),
 ]
 
 
@@ -59,7 +59,7 @@ def test_feed_stream_in_batches_with_restart(spark, odd_dir, name, run, read, sq
     run(spark, source, table, ckpt, max_files=1).awaitTermination()
     _stage(paths, 5, source)
     run(spark, source, table, ckpt, max_files=2).awaitTermination()
-    assert_same_rows(read(spark, table), sql, odd_dir)
+    assert_same_rows(read(spark, table, ckpt), sql, odd_dir)
 
 
 CATALOG_JOBS = [
