@@ -9,7 +9,7 @@ Vectors are turned into arrays (``vector_to_array``) at the boundary of a job.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,11 +93,24 @@ class FittedOneHot:
         return self.encoder_model.transform(self.index(df))
 
 
+def ranked_labels(df: DataFrame, col: str) -> list[str]:
+    """Distinct non-null values, most frequent first, ties in code point order.
+
+    One aggregation; only the category list (one entry per distinct value) reaches the
+    driver, as with any fitted indexer.
+    """
+    ranked = frequency_index(df, col, "_rank")
+    return [r[col] for r in ranked.orderBy("_rank").select(col).collect()]
+
+
 def fit_one_hot(df: DataFrame, col: str, index_col: str, vec_col: str, handle_invalid: str = "error") -> FittedOneHot:
-    """Fit an indexer and a drop-last one-hot encoder on the non-null values of ``col``."""
+    """Fit an indexer and a drop-last one-hot encoder on the non-null values of ``col``.
+
+    The indexer numbers values exactly as ``frequency_index`` does.
+    """
     present = df.where(F.col(col).isNotNull())
-    idx = indexer(col, index_col, handle_invalid).fit(present)
-    labels = list(idx.labelsArray[0])
+    labels = ranked_labels(present, col)
+    idx = StringIndexerModel.from_labels(labels, inputCol=col, outputCol=index_col, handleInvalid=handle_invalid)
     require_categories(labels)
     num_values = len(labels) + (1 if handle_invalid == "keep" else 0)
     fitted = FittedOneHot(idx, None, index_col, num_values)
