@@ -109,13 +109,22 @@ def fit_one_hot(df: DataFrame, col: str, index_col: str, vec_col: str, handle_in
     The indexer numbers values exactly as ``frequency_index`` does.
     """
     present = df.where(F.col(col).isNotNull())
-    labels = ranked_labels(present, col)
-    idx = StringIndexerModel.from_labels(labels, inputCol=col, outputCol=index_col, handleInvalid=handle_invalid)
+    return one_hot_from_labels(present, col, index_col, vec_col, ranked_labels(present, col), handle_invalid)
+
+
+def one_hot_from_labels(
+    df: DataFrame, col: str, index_col: str, vec_col: str, labels: list[str], handle_invalid: str = "error"
+) -> FittedOneHot:
+    """An indexer and drop-last one-hot encoder for known ``labels`` (index order).
+
+    Nothing is scanned: the encoder reads the category count from the index column's
+    metadata, so it is fitted on no rows of ``df``.
+    """
     require_categories(labels)
+    idx = StringIndexerModel.from_labels(labels, inputCol=col, outputCol=index_col, handleInvalid=handle_invalid)
     num_values = len(labels) + (1 if handle_invalid == "keep" else 0)
     fitted = FittedOneHot(idx, None, index_col, num_values)
-    # The encoder reads the category count from the metadata, so it fits on no rows.
-    fitted.encoder_model = one_hot_encoder(index_col, vec_col).fit(fitted.index(present.limit(0)))
+    fitted.encoder_model = one_hot_encoder(index_col, vec_col).fit(fitted.index(df.limit(0)))
     return fitted
 
 

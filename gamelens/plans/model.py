@@ -12,7 +12,11 @@ optimiser iterations all reread them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +45,7 @@ def examples_from(listings: DataFrame) -> DataFrame:
 class FittedFeatures:
     """Fitted genre encoder, assembler and scaler; ``transform`` adds ``features``."""
 
-    def __init__(self, one_hot: FE.FittedOneHot, assembler, scaler_model, keep_unseen: bool):
+    def __init__(self, one_hot: FE.FittedOneHot, assembler, scaler_model: ElementwiseProduct, keep_unseen: bool):
         self.one_hot = one_hot
         self.assembler = assembler
         self.scaler_model = scaler_model
@@ -57,12 +61,39 @@ class FittedFeatures:
         return genres + ["price", "achievements"]
 
 
+def _deviation(value) -> float:
+    return float(value) if value is not None and value == value else 0.0
+
+
 def fit_features(examples: DataFrame, handle_invalid: str = "error") -> FittedFeatures:
-    """Fit the genre one-hot and the per-slot scaler on ``examples``."""
-    one_hot = FE.fit_one_hot(examples, "genre", "genre_index", "genre_vec", handle_invalid)
+    """Fit the genre one-hot and the per-slot scaling on ``examples`` in one pass.
+
+    A ``rollup`` over genre gives each genre's count and, in its total row, the sample
+    deviations of price and achievements.  A one-hot slot's deviation follows from
+    counts alone: sqrt(c (n - c) / (n (n - 1))).  Each slot is then multiplied by one
+    over its deviation (0 when the deviation is 0), which is what a scaler without
+    centring computes, without a second pass over the examples.  Only one row per
+    genre reaches the driver.
+    """
+    stats = examples.rollup("genre").agg(
+        F.grouping_id().alias("total"),
+        F.count(F.lit(1)).alias("n"),
+        F.stddev_samp("price").alias("sd_price"),
+        F.stddev_samp("achievements").alias("sd_achievements"),
+    ).collect()
+    whole = next(r for r in stats if r["total"] == 1)
+    counts = {r["genre"]: r["n"] for r in stats if r["total"] == 0}
+    labels = sorted(counts, key=lambda g: (-counts[g], g))
+    keep_unseen = handle_invalid == "keep"
+    one_hot = FE.one_hot_from_labels(examples, "genre", "genre_index", "genre_vec", labels, handle_invalid)
+    n = whole["n"]
+    slots = labels if keep_unseen else labels[: len(labels) - 1]
+    deviations = [math.sqrt(counts[g] * (n - counts[g]) / (n * (n - 1))) if n > 1 else 0.0 for g in slots]
+    deviations += [_deviation(whole["sd_price"]), _deviation(whole["sd_achievements"])]
+    scale = Vectors.dense([1.0 / d if d > 0 else 0.0 for d in deviations])
     asm = FE.assembler(["genre_vec", "price", "achievements"], "raw_features", "skip")
-    scaler_model = FE.scaler("raw_features", FEATURES).fit(asm.transform(one_hot.transform(examples)))
-    return FittedFeatures(one_hot, asm, scaler_model, handle_invalid == "keep")
+    scaler = ElementwiseProduct(scalingVec=scale, inputCol="raw_features", outputCol=FEATURES)
+    return FittedFeatures(one_hot, asm, scaler, keep_unseen)
 
 
 def _cached_examples(spark: SparkSession, data_dir: str) -> DataFrame:
