@@ -36,10 +36,10 @@ MAX_ITER = 10
 def examples_from(listings: DataFrame) -> DataFrame:
     """appid, name, genre, price, achievements (doubles), label, side."""
     complete = C.drop_missing(listings.select(*LISTING_COLUMNS))
-    labelled = M.with_popularity_label(complete)
+    labelled = M.with_popularity_label(complete).withColumn("side", MO.split_side("appid"))
     rows = FE.explode_tags(FE.tokenize(labelled, "genres", "genre_tokens"), "genre_tokens", "genre")
     rows = M.to_double(rows, ["price", "achievements"])
-    return rows.select("appid", "name", "genre", "price", "achievements", "label", MO.split_side("appid").alias("side"))
+    return rows.select("appid", "name", "genre", "price", "achievements", "label", "side")
 
 
 class FittedFeatures:
