@@ -86,9 +86,13 @@ def upsert_listing_state(
 
 
 def read_listing_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The current state table of ``upsert_listing_state``, read from its state store."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(F.col("key.appid").alias("appid"), "value.max.*").select(*STATE_COLUMNS)
+    """The current state table of ``upsert_listing_state``, read from its state store
+    (empty before the first batch has been committed)."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        return state.select(F.col("key.appid").alias("appid"), "value.max.*").select(*STATE_COLUMNS)
+    except Exception:
+        return spark.createDataFrame([], STATE_SCHEMA)
 
 
 def hourly_crawl_counts(
