@@ -6,8 +6,8 @@ negative one.  Features are the genre one-hot (k-1 slots), price and achievement
 each divided by its sample deviation.  Examples are split by a seeded hash of the
 appid, so every example of a game lands on the same side.
 
-The examples are cached once per job: fitting the indexer, the scaler and up to ten
-optimiser iterations all reread them.
+Jobs that fit and then evaluate cache the examples once: the feature statistics
+(one aggregation), the classifier fit and the scoring all reread them.
 """
 
 from __future__ import annotations
