@@ -1,8 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m gamelens report_suite /data/catalog
-    spark-submit -m gamelens clean_catalog /data/catalog --out /data/clean --format parquet
     python -m gamelens --list
+    spark-submit --py-files gamelens.zip gamelens/__main__.py report_suite /data/catalog
+    spark-submit --py-files gamelens.zip gamelens/__main__.py clean_catalog /data/catalog --out /data/clean
 
 The job's result is written to ``--out`` (Parquet by default, or CSV) or, without it,
 its first rows are shown.  Session settings come from ``spark-submit``.
