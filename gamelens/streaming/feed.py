@@ -120,6 +120,11 @@ def hourly_crawl_counts(
     return _start(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint, once).start()
 
 
+def compact_hourly_counts(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the current (hour, listing) counts so later reads skip older batches."""
+    return ChangeLog(table, HOURLY_SCHEMA).compact(spark, ["window_start", "appid"])
+
+
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """window_start, crawls (distinct crawls) and listings (distinct non-null appids)."""
     per_listing = ChangeLog(table, HOURLY_SCHEMA).latest(spark, ["window_start", "appid"])

@@ -93,3 +93,21 @@ STREAM_JOBS = [
 @pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j[0].__name__ for j in STREAM_JOBS])
 def test_stream_job_over_table_matches_sql(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir), sql, mid_dir)
+
+
+def test_compacted_change_log_reads_the_same(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    paths = _split(read_snapshots(spark, odd_dir), os.path.join(work, "chunks"), 4, order=["received_at", "snapshot_id"])
+    source, table, ckpt = os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    _stage(paths, 2, source)
+    SF.hourly_crawl_counts(spark, source, table, ckpt, max_files=1).awaitTermination()
+    before = SF.read_hourly_counts(spark, table).collect()
+    upto = SF.compact_hourly_counts(spark, table)
+    assert upto is not None
+    key = lambda r: tuple(repr(x) for x in r)
+    assert sorted(SF.read_hourly_counts(spark, table).collect(), key=key) == sorted(before, key=key)
+    _stage(paths, 4, source)
+    SF.hourly_crawl_counts(spark, source, table, ckpt, max_files=1).awaitTermination()
+    assert_same_rows(SF.read_hourly_counts(spark, table), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
+    assert SF.compact_hourly_counts(spark, table) > upto
+    assert_same_rows(SF.read_hourly_counts(spark, table), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
