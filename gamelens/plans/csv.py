@@ -44,19 +44,17 @@ _INT_COLUMNS = {"appid": "BIGINT", "english": "INTEGER", "required_age": "INTEGE
                 "median_playtime": "BIGINT"}
 
 
-def _raw(i: int) -> str:
-    return f"f[{i + 1}]"
-
-
 def _field_checks() -> str:
     checks = []
     for i, c in enumerate(LISTING_COLUMNS):
-        raw = f"uq[{i + 1}]"
+        raw, empty = f"uq[{i + 1}]", f"qe[{i + 1}]"
         if c in _INT_COLUMNS:
-            checks.append(f"({raw} IS NULL OR (regexp_full_match({raw}, '[+-]?[0-9]+') AND TRY_CAST({raw} AS {_INT_COLUMNS[c]}) IS NOT NULL))")
+            checks.append(
+                f"({raw} IS NULL OR {empty} OR (regexp_full_match({raw}, '[+-]?[0-9]+') AND TRY_CAST({raw} AS {_INT_COLUMNS[c]}) IS NOT NULL))"
+            )
         elif c == "price":
             checks.append(
-                f"({raw} IS NULL OR regexp_full_match({raw}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') OR {raw} = 'NaN')"
+                f"({raw} IS NULL OR {empty} OR regexp_full_match({raw}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') OR {raw} = 'NaN')"
             )
     return " AND ".join(checks)
 
@@ -89,11 +87,11 @@ FROM c GROUP BY file_name
 def _typed_select() -> str:
     out = []
     for i, f in enumerate(LISTINGS_SCHEMA.fields):
-        raw = f"uq[{i + 1}]"
+        raw, empty = f"uq[{i + 1}]", f"qe[{i + 1}]"
         if f.name in _INT_COLUMNS:
-            out.append(f"CAST({raw} AS {_INT_COLUMNS[f.name]}) AS {f.name}")
+            out.append(f"CASE WHEN {empty} THEN NULL ELSE CAST({raw} AS {_INT_COLUMNS[f.name]}) END AS {f.name}")
         elif f.name == "price":
-            out.append(f"CAST({raw} AS DOUBLE) AS price")
+            out.append(f"CASE WHEN {empty} THEN NULL ELSE CAST({raw} AS DOUBLE) END AS price")
         else:
             out.append(f"CASE WHEN qe[{i + 1}] THEN '' ELSE {raw} END AS {f.name}")
     return ", ".join(out)

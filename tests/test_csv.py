@@ -81,3 +81,14 @@ def test_default_backslash_escape_would_shift_fields(spark):
     good = read_catalog_csv(spark, out, schema=None)
     assert dict(good.dtypes)["cost"] == "double"
     assert good.orderBy("id").first().title == 'The "Hush, Now" Set'
+
+
+def test_quoted_empty_number_is_an_empty_field(spark):
+    from pyspark.sql import types as T
+
+    st = T._parse_datatype_string("id bigint, title string, cost double")
+    # Made-up lines: a quoted empty number and a quoted empty text.
+    lines = ["id,title,cost", '1,"",""', '2,x,""']
+    df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no int, line string")
+    rows = sorted(L.typed_records(L.classify(df, st), st).collect(), key=lambda r: r.id)
+    assert [(r.id, r.title, r.cost) for r in rows] == [(1, "", None), (2, "x", None)]
