@@ -162,3 +162,22 @@ dv AS (SELECT appid, count(*) AS versions FROM d GROUP BY appid),
 a AS (SELECT appid, CAST(sum(n) AS BIGINT) AS rows, count(*) AS names FROM v GROUP BY appid)
 SELECT a.appid, a.rows, a.names, dv.versions FROM a JOIN dv USING (appid) WHERE a.rows > 1
 """
+
+
+def refreshed_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen catalogue reports over the listings refreshed with each game's
+    latest crawl, saved as CSV folders under the job folder; one row per report."""
+    from gamelens.plans.reports import run_reports
+
+    refreshed = refreshed_catalog(read_listings(spark, data_dir), read_snapshots(spark, data_dir))
+    return run_reports(refreshed, job_folder(spark, "refreshed_report_suite", data_dir))
+
+
+def _refreshed_suite_sql() -> str:
+    from gamelens.plans.reports import REPORT_SUITE_SQL
+
+    body = REPORT_SUITE_SQL.replace("listings", "refreshed")
+    return f"WITH refreshed AS ({CATALOG_REFRESH_MERGE_SQL})\n{body}"
+
+
+REFRESHED_REPORT_SUITE_SQL = _refreshed_suite_sql()

@@ -18,6 +18,7 @@ CASES = [
     (P.daily_rating_growth, P.DAILY_RATING_GROWTH_SQL),
     (P.catalog_refresh_merge, P.CATALOG_REFRESH_MERGE_SQL),
     (P.duplicate_listings, P.DUPLICATE_LISTINGS_SQL),
+    (P.refreshed_report_suite, P.REFRESHED_REPORT_SUITE_SQL),
 ]
 
 
