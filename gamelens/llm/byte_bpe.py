@@ -14,7 +14,6 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +22,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gamelens.llm.run_cache import RunCache
+
 #: How a text is cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
@@ -31,8 +32,6 @@ SPLIT_PATTERN = (
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: Runs that the split pattern never matches across, so each can be encoded by itself.
 _RUNS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
-#: Runs whose tokens a task remembers.
-REMEMBERED = 1_000_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -115,54 +114,29 @@ def _distinct(ordered: np.ndarray) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
 
 
-class _Numbers(dict):
-    """Numbers new keys in the order in which they are asked for."""
-
-    def __missing__(self, key: str) -> int:
-        number = self[key] = len(self)
-        return number
-
-
 @lru_cache(maxsize=2)
 def _merges(rank_file: bytes) -> Merges:
     return Merges(rank_file)
 
 
-class Encoder:
-    """Encodes texts, remembering the tokens of the runs it has met."""
+class Encoder(RunCache):
+    """Encodes texts by replaying merges over the runs not met before."""
 
     def __init__(self, merges: Merges, pattern: str = SPLIT_PATTERN) -> None:
         self.merges, self.pattern = merges, regex.compile(pattern)
-        self._forget()
+        super().__init__(_RUNS.findall, self._replay)
 
-    def _forget(self) -> None:
-        self.known = _Numbers()
-        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-
-    def _learn(self, runs: list[str]) -> None:
+    def _replay(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [self.pattern.findall(run) for run in runs]
         ids, counts = self.merges.replay([x.encode("utf-8") for run in pieces for x in run])
         ends = np.append(0, np.cumsum(counts))[np.cumsum([len(run) for run in pieces])]
-        starts = np.append(0, ends[:-1])
-        self.starts = np.concatenate((self.starts, starts + len(self.ids)))
-        self.counts = np.concatenate((self.counts, ends - starts))
-        self.ids = np.concatenate((self.ids, ids))
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        first, places = len(self.known), []
-        for text in texts:
-            runs = _RUNS.findall(text or "")
-            places.append(np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs)))
-        if len(self.known) > first:
-            self._learn(list(islice(self.known, first, None)))
-        return [self._gather(x) for x in places]
-
-    def _gather(self, runs: np.ndarray) -> np.ndarray:
-        counts = self.counts[runs]
-        ends = np.cumsum(counts)
-        return self.ids[np.repeat(self.starts[runs] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(ends, prepend=0)
+
+
+@lru_cache(maxsize=1)
+def _encoder(rank_file: bytes, pattern: str) -> Encoder:
+    """One memory of runs for all tasks of a Python worker."""
+    return Encoder(_merges(rank_file), pattern)
 
 
 def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -175,7 +149,7 @@ def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column
 
     @F.arrow_udf("array<int>")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(_merges(rank_file), pattern)
+        encoder = _encoder(rank_file, pattern)
         for texts in batches:
             ids = encoder.encode(texts.to_pylist())
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)

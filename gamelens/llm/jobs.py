@@ -7,12 +7,14 @@ document (or match) with compact columns: ids, counts, scores and digests.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash
+from gamelens.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, quality_model, quality_rules, simhash, token_files
 from gamelens.sources.tables import read_table
+from gamelens.workspace import checkpoint_root
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -61,3 +63,39 @@ def encoded_digests(docs: DataFrame, rank_path: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), rank_path), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three of four labelled ones; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    vocabulary_file = language_id.read_vocabulary(vocabulary("piece_bpe_32k.model"))
+    languages, probability = language_id.fit(docs.where(~held_out), vocabulary_file)
+    found = language_id.identify(F.col("text"), vocabulary_file, languages, probability)
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from two of three labelled ones; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), quality_model.fit(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token files of all documents and reads back where each one lies, with a checksum."""
+    folder = f"{checkpoint_root(spark)}/gamelens/token_files/{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark.read.parquet(f"{folder}/tokens"), spark.read.parquet(f"{folder}/ranks"))
