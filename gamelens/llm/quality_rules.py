@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.llm.text import NOT_SPACE, words
+from gamelens.llm.text import NOT_SPACE, SPACES, let, words
 
 #: Hash buckets of the two multinomials; also the size of the table sent to the tasks.
 BUCKETS = 16384
@@ -29,15 +29,20 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
 
-def _hashed(docs: DataFrame, text: str) -> DataFrame:
-    """Adds ``_words`` and ``_hashes`` (one 64-bit hash per word)."""
-    return docs.withColumn("_words", words(F.col(text))).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+def _hashes(text: Column) -> Column:
+    """One 64-bit hash per word."""
+    return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
-def _features(hashes: str) -> Column:
+def _windows(hashes: Column, size: int) -> Column:
+    """One hash for each run of ``size`` neighbouring words."""
+    joined = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, size)]))
+    return F.slice(joined, 1, F.greatest(F.size(hashes) - size + 1, F.lit(0)))
+
+
+def _features(hashes: Column) -> Column:
     """Hashes of a document's words and of its neighbouring word pairs."""
-    pairs = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(F.col(hashes), i + 1)))
-    return F.concat(F.col(hashes), F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
+    return F.concat(hashes, _windows(hashes, 2))
 
 
 def _bucket(feature: Column, buckets: int) -> Column:
@@ -57,14 +62,15 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_
     )
     flagged = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
     counts = (
-        _hashed(flagged, "_text")
-        .select(F.col("_trusted").isNotNull().alias("trusted"), F.explode(_features("_hashes")).alias("feature"))
+        flagged.select(F.col("_trusted").isNotNull().alias("trusted"), F.explode_outer(let(_hashes(F.col("_text")), _features)).alias("feature"))
         .groupBy(_bucket(F.col("feature"), buckets).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("trusted"))
         .collect()
     )
     raw, trusted = [1] * buckets, [1] * buckets
     for row in counts:
+        if row["bucket"] is None:  # texts without words
+            continue
         raw[row["bucket"]] += row["raw"]
         trusted[row["bucket"]] += row["trusted"]
     if sum(trusted) == buckets:
@@ -73,34 +79,42 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_
     return [math.log(t / r) + shift for t, r in zip(trusted, raw)]
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long).
+def _repeated_words(windows: Column) -> Column:
+    """Number of words inside three-word windows that occur at least twice."""
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+
+    def covered(ordered: Column) -> Column:
+        same = lambda x, i: F.coalesce(F.get(ordered, i)["h"] == x["h"], F.lit(False))
+        repeated = F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
+
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(placed, covered))
+
+
+def text_statistics(text: Column, ratios: Column | None = None) -> Column:
+    """Struct of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and log_ratio.
 
     n_repeat_words counts the words inside three-word windows that occur at least twice in
-    the text, the first occurrence included.  The helper columns ``_words`` and ``_hashes``
-    stay for the caller to use or drop.
+    the text, the first occurrence included.  log_ratio is the mean of ``ratios`` (an array
+    over the hash buckets) over the text's n-grams, 0 without any.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
+    value = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda x: x.rlike(NOT_SPACE))
-    windows = F.transform("_hashes", lambda h, i: F.xxhash64(h, F.get(F.col("_hashes"), i + 1), F.get(F.col("_hashes"), i + 2)))
-    placed = F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
-    same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))
-    repeated = F.filter("_sorted", lambda x, i: same(x, F.get(F.col("_sorted"), i - 1)) | same(x, F.get(F.col("_sorted"), i + 1)))
-    covered = F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
-    return (
-        _hashed(docs, text)
-        .withColumn("_windows", F.slice(windows, 1, F.greatest(F.size("_hashes") - 2, F.lit(0))))
-        .withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), F.sort_array(placed)))
-        .withColumn("_lines", lines)
-        .withColumns({
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": F.regexp_count(value, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": F.when(F.col("_sorted").isNull(), 0).otherwise(F.size(F.array_distinct(covered))).cast("long"),
-        })
-        .drop("_windows", "_sorted", "_lines")
-    )
+    size = F.size(ratios) if ratios is not None else F.lit(1)
+    mean = lambda grams: F.aggregate(grams, F.lit(0.0), lambda s, g: s + F.get(ratios, F.pmod(g, size).cast("int"))) / F.size(grams)
+
+    def of_hashes(hashes: Column) -> Column:
+        ratio = F.lit(0.0) if ratios is None else F.when(F.size(hashes) > 0, let(_features(hashes), mean)).otherwise(0.0)
+        return F.struct(
+            F.size(hashes).cast("long").alias("n_words"),
+            F.char_length(F.regexp_replace(value, SPACES, "")).cast("long").alias("word_chars"),
+            F.regexp_count(value, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            let(_windows(hashes, 3), _repeated_words).cast("long").alias("n_repeat_words"),
+            ratio.alias("log_ratio"),
+        )
+
+    return let(_hashes(text), of_hashes)
 
 
 def quality_rules(
@@ -115,12 +129,12 @@ def quality_rules(
     with the added ones are replaced.
     """
     table = ",".join(f"{x:.5g}" for x in log_ratios(docs, trusted_ids, text, doc_id, buckets, trusted_limit))
-    ratios = F.split(F.lit(table), ",").cast("array<double>")
-    total = F.aggregate(_features("_hashes"), F.lit(0.0), lambda s, h: s + F.get(ratios, _bucket(h, buckets)))
-    return (
-        text_statistics(docs, text)
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-        .withColumn("log_ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(0.0))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
-        .drop("_words", "_hashes")
-    )
+
+    def judged(s: Column) -> Column:
+        failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"])
+        values = [s[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")]
+        return F.struct(*values, failed.alias("base_failed"), (~failed & (s["log_ratio"] >= threshold)).alias("kept"))
+
+    rated = let(text_statistics(F.col(text), F.split(F.lit(table), ",").cast("array<double>")), judged)
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio", "base_failed", "kept")
+    return docs.withColumn("_rated", rated).withColumns({name: F.col("_rated")[name] for name in names}).drop("_rated")
