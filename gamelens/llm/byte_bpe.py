@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gamelens.llm.run_cache import RunCache
+from gamelens.llm.run_cache import TEXTS, RunCache
 
 #: How a text is cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = (
@@ -151,9 +151,10 @@ def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(rank_file, pattern)
         for texts in batches:
-            ids = encoder.encode(texts.to_pylist())
-            offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.zeros(0, np.int32))
+            for at in range(0, len(texts), TEXTS):
+                ids = encoder.encode(texts.slice(at, TEXTS).to_pylist())
+                offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
     return column(text)
 
@@ -166,6 +167,7 @@ def decode(ids: Column, rank_path: str) -> Column:
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = _merges(rank_file).tokens.__getitem__
         for lists in batches:
-            yield pa.array([None if x is None else b"".join(map(token, x)) for x in (y.as_py() for y in lists)], pa.binary())
+            for at in range(0, len(lists), TEXTS):
+                yield pa.array([None if x is None else b"".join(map(token, x)) for x in lists.slice(at, TEXTS).to_pylist()], pa.binary())
 
     return column(ids)

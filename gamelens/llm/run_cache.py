@@ -7,8 +7,10 @@ from itertools import islice
 
 import numpy as np
 
-#: Runs whose tokens are remembered; beyond that the memory is emptied between batches.
-REMEMBERED = 1_000_000
+#: Runs whose tokens are remembered; beyond that the memory is emptied before the next texts.
+REMEMBERED = 200_000
+#: Texts that are tokenised together, which bounds a task's memory.
+TEXTS = 1000
 
 
 class Numbers(dict):

@@ -12,6 +12,7 @@ with the id of each rank.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -25,9 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gamelens.llm.run_cache import RunCache
+from gamelens.llm.run_cache import TEXTS, RunCache
 
+#: Words handed to the tokenizer in one call.
+WORDS_AT_ONCE = 10_000
 _WORDS = re.compile("[^\t-\r ]+")
+#: How the tokenizer cuts lower-case text in Latin letters, which it does before merging.
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ſ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ſ0-9²³¹¼-¾]+")
+_NOT_LATIN = re.compile("[^\x00-ſ]|<\\|")
 _FACTORS = np.array([1, 4, 16, 64], np.uint8)
 #: For each control byte, which of the four bytes of its four values are stored.
 _STORED = np.arange(4) < ((np.arange(256)[:, None] // _FACTORS) % 4 + 1)[:, :, None]
@@ -49,17 +55,24 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values.view("<u4").ravel()
 
 
+def _cut(text: str) -> list[str]:
+    """Stretches of a text that no token spans: the tokenizer's own pieces, or else whole words."""
+    return _WORDS.findall(text) if _NOT_LATIN.search(text) else _PIECES.findall(text.lower())
+
+
 @lru_cache(maxsize=1)
 def _cache(definition: str) -> RunCache:
-    """One memory of words for all tasks of a Python worker.  No token of these tokenizers spans white space."""
+    """One memory of words for all tasks of a Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
     tokenizer = Tokenizer.from_str(definition)
 
     def tokenise(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
+        ids = [x.ids for part in parts for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
-    return RunCache(_WORDS.findall, tokenise)
+    return RunCache(_cut, tokenise)
 
 
 def _encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
@@ -70,7 +83,9 @@ def _encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
     def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         cache = _cache(definition)
         for texts in batches:
-            yield pd.Series([np.append(x, end_id).astype("<u4").tobytes() for x in cache.encode(texts.tolist())], dtype=object)
+            for at in range(0, len(texts), TEXTS):
+                ids = cache.encode(texts.iloc[at : at + TEXTS].tolist())
+                yield pd.Series([np.append(x, end_id).astype("<u4").tobytes() for x in ids], dtype=object)
 
     return column(text)
 
@@ -81,10 +96,9 @@ def _frequency_order(encoded: DataFrame) -> list[int]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
 
     counts = encoded.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
