@@ -22,6 +22,8 @@ from gamelens.llm.text import NOT_SPACE, SPACES, let, words
 BUCKETS = 16384
 #: Trusted documents used at most, the lowest by a hash of their id.
 TRUSTED_LIMIT = 20000
+#: N-grams added to the trusted counts.
+SMOOTHING = 1000
 #: Smallest mean log ratio per n-gram of a kept document.
 THRESHOLD = -0.045
 MIN_WORDS = 50
@@ -50,7 +52,10 @@ def _bucket(feature: Column, buckets: int) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id", buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT) -> list[float]:
-    """Log of trusted over raw probability of every bucket, with one added to each count.
+    """Log of trusted over raw probability of every bucket.
+
+    The trusted counts are smoothed with SMOOTHING n-grams that are spread like the raw ones,
+    so a small trusted set pulls every ratio towards 0.
 
     Raw counts cover every document.  ``trusted_ids`` holds the ids of trusted documents in
     its ``doc_id`` column; at most ``trusted_limit`` of them are used, so the broadcast side
@@ -67,16 +72,12 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("trusted"))
         .collect()
     )
-    raw, trusted = [1] * buckets, [1] * buckets
+    raw, trusted = sum(x["raw"] for x in counts if x["bucket"] is not None), sum(x["trusted"] for x in counts if x["bucket"] is not None)
+    ratios = [0.0] * buckets
     for row in counts:
-        if row["bucket"] is None:  # texts without words
-            continue
-        raw[row["bucket"]] += row["raw"]
-        trusted[row["bucket"]] += row["trusted"]
-    if sum(trusted) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(raw) / sum(trusted))
-    return [math.log(t / r) + shift for t, r in zip(trusted, raw)]
+        if row["bucket"] is not None:  # null: texts without words
+            ratios[row["bucket"]] = math.log((row["trusted"] * raw / row["raw"] + SMOOTHING) / (trusted + SMOOTHING))
+    return ratios
 
 
 def _repeated_words(windows: Column) -> Column:
