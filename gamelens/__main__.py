@@ -50,7 +50,11 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"gamelens-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    job = jobs[args.job]
+    if args.out and "out_dir" in inspect.signature(job).parameters:  # the job writes a folder of its own
+        job(spark, args.data_dir, args.out).show(truncate=False)
+        return 0
+    result = job(spark, args.data_dir)
     if args.out:
         if args.format == "csv":
             from gamelens.sources.csv import stringify, write_csv

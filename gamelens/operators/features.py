@@ -8,7 +8,6 @@ Vectors are turned into arrays (``vector_to_array``) at the boundary of a job.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -139,10 +138,11 @@ def as_array(c: str):
 
 
 def scaled_scalar(df: DataFrame, col: str, out: str, with_mean: bool = False) -> DataFrame:
-    """Scale one numeric column by its deviation through the vector stages.
+    """Scale one numeric column by its sample deviation; rows with a null value are dropped.
 
-    Rows with a null value are dropped (``VectorAssembler`` with ``skip``).
+    Without a deviation (no value, one value or equal values) every result is 0.
     """
-    vec, scaled = f"{col}__vec", f"{col}__scaled"
-    model = Pipeline(stages=[assembler([col], vec, "skip"), scaler(vec, scaled, with_mean)]).fit(df)
-    return model.transform(df).withColumn(out, as_array(scaled)[0]).drop(vec, scaled)
+    value = F.col(col).cast("double")
+    deviation, mean = df.agg(F.stddev_samp(value), F.avg(value)).first()
+    centred = value - F.lit(mean) if with_mean and mean is not None else value
+    return df.where(F.col(col).isNotNull()).withColumn(out, centred / F.lit(deviation) if deviation else F.lit(0.0))

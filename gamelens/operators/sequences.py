@@ -8,7 +8,9 @@ to the session's checkpoint folder (cutting lineage, so a lost executor costs a
 re-read, not a re-shuffle).  The last row of every partition is then collected -- one
 row per partition, a table bounded by the partition count -- and a single pass over
 Arrow batches walks each partition in order, starting from the last row of the
-previous non-empty partition and carrying one row from batch to batch.
+previous non-empty partition and carrying one row from batch to batch.  The partition's
+number is stored with its rows, so the result does not depend on how later stages merge
+or renumber partitions.
 """
 
 from __future__ import annotations
@@ -22,18 +24,25 @@ from gamelens.workspace import checkpoint_root
 PID = "_part"
 
 
+def _by_part(batch):
+    """A batch cut where the stored part number changes: tasks may read several parts."""
+    parts = batch.column(PID).to_numpy()
+    cuts = [0, *(i + 1 for i in (parts[1:] != parts[:-1]).nonzero()[0].tolist()), len(parts)]
+    return [batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def _lag_task(key: str, values: list[str], watch: list[str], prefix: str, distinct_on: str | None, links: dict):
     def run(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
-        from pyspark import TaskContext
 
-        start = links.get(TaskContext.get().partitionId())
-        carry = None
-        for batch in batches:
+        current = carry = None
+        for batch in (part for whole in batches for part in _by_part(whole)):
             n = batch.num_rows
-            if n == 0:
-                continue
+            part = batch.column(PID)[0].as_py()
+            batch = batch.drop_columns([PID])
+            if part != current:
+                current, carry, start = part, None, links.get(part)
             cur = {c: batch.column(c) for c in watch}
             if carry is None:
                 carry = {c: pa.array([None if start is None else start[i]], cur[c].type) for i, c in enumerate(watch)}
@@ -82,9 +91,9 @@ def previous_in_order(
     """
     watch = [key] + values + ([distinct_on] if distinct_on and distinct_on not in values else [])
     ranged = df.repartitionByRange(partitions, key, *order) if partitions else df.repartitionByRange(key, *order)
-    ordered = _checkpointed(ranged.sortWithinPartitions(key, *order))
+    ordered = _checkpointed(ranged.sortWithinPartitions(key, *order).withColumn(PID, F.spark_partition_id()))
 
-    last = ordered.groupBy(F.spark_partition_id().alias(PID)).agg(
+    last = ordered.groupBy(PID).agg(
         F.max(F.struct(*[F.col(c) for c in [key] + order], *[F.col(c).alias(f"_w{i}") for i, c in enumerate(watch)])).alias("t")
     )
     tails = sorted((r[PID], tuple(r["t"][f"_w{i}"] for i in range(len(watch)))) for r in last.collect())

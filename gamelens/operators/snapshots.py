@@ -66,10 +66,10 @@ def refresh(listings: DataFrame, latest: DataFrame, measures, key: str = "appid"
 
     The latest crawls hold one row per key; the join is left outer, so listings
     without a crawl (or with a null key) pass unchanged and crawls of unknown keys add
-    nothing.  Adaptive execution splits a skewed listings key across tasks.
+    nothing.  Rows without a key skip the join, so they never meet in one task.
     """
     fresh = latest.select(key, *[F.col(m).alias(f"_new_{m}") for m in measures])
-    joined = listings.join(fresh, key, "left")
+    joined = listings.where(F.col(key).isNotNull()).join(fresh, key, "left").unionByName(listings.where(F.col(key).isNull()), allowMissingColumns=True)
     return joined.select(
         *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in measures else F.col(c) for c in listings.columns]
     )

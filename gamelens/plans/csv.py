@@ -106,7 +106,7 @@ SELECT {_typed_select()} FROM c WHERE kind = 'valid'
 def export_catalog(listings: DataFrame, out_dir: str) -> DataFrame:
     """Write the listings as a headered CSV folder and read it back with the same types."""
     write_csv(listings, out_dir)
-    return read_catalog_csv(listings.sparkSession, out_dir, schema=listings.schema, keep_empty_strings=True)
+    return read_catalog_csv(listings.sparkSession, out_dir, schema=listings.schema, keep_empty_strings=True, multi_line=True)
 
 
 def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

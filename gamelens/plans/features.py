@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from gamelens.operators import features as FE
 from gamelens.operators import measures as M
 from gamelens.operators import profiling as P
 from gamelens.plans.cleaning import RULES
-from gamelens.sources.csv import READ_OPTIONS, stringify, write_csv
+from gamelens.sources.csv import read_catalog_csv, stringify, write_csv
 from gamelens.sources.tables import read_listings
 from gamelens.workspace import job_folder
 
@@ -116,14 +115,12 @@ SELECT appid, name, [CAST(average_playtime AS DOUBLE)] AS playtime_vec FROM list
 
 
 def playtime_scale(listings: DataFrame, col: str = "average_playtime") -> float:
-    """Sample deviation of the non-null playtimes, fitted with the vector scaler."""
-    vec = FE.assembler([col], "_pt_vec", "skip")
-    model = Pipeline(stages=[vec, FE.scaler("_pt_vec", "_pt_scaled")]).fit(listings.select(col))
-    return float(model.stages[-1].std[0])
+    """Sample deviation of the non-null playtimes; 0 without two different ones."""
+    return listings.agg(F.stddev_samp(F.col(col).cast("double"))).first()[0] or 0.0
 
 
 def _scaled(col, std: float):
-    return F.lit(0.0) if not std else F.col(col).cast("double") / F.lit(std)
+    return F.when(F.col(col).isNotNull(), F.lit(0.0)) if not std else F.col(col).cast("double") / F.lit(std)
 
 
 def scale_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +159,7 @@ idx AS (
 k AS (SELECT count(*) AS k FROM idx)
 SELECT l.appid, l.name,
        list_concat(
-         [coalesce(CASE WHEN s.s IS NULL OR s.s = 0 THEN CAST(0 AS DOUBLE) ELSE l.average_playtime / s.s END, 'NaN'::DOUBLE),
+         [coalesce(CASE WHEN l.average_playtime IS NULL THEN NULL WHEN s.s IS NULL OR s.s = 0 THEN CAST(0 AS DOUBLE) ELSE l.average_playtime / s.s END, 'NaN'::DOUBLE),
           coalesce(l.price, 'NaN'::DOUBLE),
           coalesce(CAST(l.positive_ratings + l.negative_ratings AS DOUBLE), 'NaN'::DOUBLE)],
          list_transform(range(k.k - 1), lambda j: CAST(CASE WHEN j = idx.i THEN 1 ELSE 0 END AS DOUBLE))) AS raw_features
@@ -184,13 +181,9 @@ def prepare_features(cleaned: DataFrame) -> DataFrame:
     derived = M.with_popularity_label(M.with_tier(M.with_share(M.with_total(cleaned))))
     platforms = FE.fit_one_hot(derived, "platforms", "platformsIndex", "platformsVec")
     encoded = platforms.transform(derived)
-    playtime = Pipeline(
-        stages=[
-            FE.assembler(["average_playtime"], "average_playtime_vec", "skip"),
-            FE.scaler("average_playtime_vec", "scaled_playtime"),
-        ]
-    ).fit(encoded)
-    scaled = playtime.transform(encoded)
+    scale = _scaled("average_playtime", playtime_scale(encoded))
+    vectors = FE.assembler(["average_playtime"], "average_playtime_vec", "skip").transform(encoded)
+    scaled = FE.assembler(["_scaled"], "scaled_playtime", "skip").transform(vectors.withColumn("_scaled", scale)).drop("_scaled")
     raw = FE.assembler(["scaled_playtime", "price", "total_ratings", "platformsVec"], "rawFeatures", "keep")
     return raw.transform(scaled)
 
@@ -212,8 +205,7 @@ def build_feature_table(listings: DataFrame, out_dir: str) -> DataFrame:
         write_csv(table, f"{out_dir}/table")
     finally:
         cleaned.unpersist()
-    schema = ", ".join(f"`{c}` string" for c in table.columns)
-    return listings.sparkSession.read.options(**READ_OPTIONS).schema(schema).csv(f"{out_dir}/table")
+    return read_catalog_csv(listings.sparkSession, f"{out_dir}/table", schema=table.schema, keep_empty_strings=True, multi_line=True)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

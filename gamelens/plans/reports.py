@@ -319,7 +319,7 @@ def run_reports(listings: DataFrame, out_dir: str, parallel: int = 4) -> DataFra
         if name in aggregates:
             return name, None
         schema = ", ".join(f"`{c}` string" for c in report.columns)
-        return name, spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{out_dir}/{name}").count()
+        return name, spark.read.options(**READ_OPTIONS, multiLine="true").schema(schema).csv(f"{out_dir}/{name}").count()
 
     try:
         row = source.agg(*[c.alias(n) for n, c in aggregates.items()]).first()
@@ -333,10 +333,9 @@ def run_reports(listings: DataFrame, out_dir: str, parallel: int = 4) -> DataFra
     return spark.createDataFrame([(n, counts[n]) for n in REPORTS], "report string, row_count bigint")
 
 
-def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the thirteen reports over the listings and save them under the job folder."""
-    out_dir = job_folder(spark, "report_suite", data_dir)
-    return run_reports(read_listings(spark, data_dir), out_dir)
+def report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the thirteen reports over the listings and save them in ``out_dir``, or else under the job folder."""
+    return run_reports(read_listings(spark, data_dir), out_dir or job_folder(spark, "report_suite", data_dir))
 
 
 REPORT_SUITE_SQL = """

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +92,9 @@ def read_listing_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     try:
         state = spark.read.format("statestore").load(checkpoint)
         return state.select(F.col("key.appid").alias("appid"), "value.max.*").select(*STATE_COLUMNS)
-    except Exception:
+    except PySparkException as error:
+        if "COMMITTED_BATCH_UNAVAILABLE" not in (error.getCondition() or ""):
+            raise
         return spark.createDataFrame([], STATE_SCHEMA)
 
 
@@ -101,17 +104,16 @@ def hourly_crawl_counts(
 ) -> StreamingQuery:
     """Count distinct crawls per (hour, listing), leaving out crawls received too late.
 
-    Crawls received more than ``lateness_hours`` after they were made are dropped by
-    rule; the same limit is the watermark that closes hours and evicts their state.
-    Copies are removed per snapshot id.  Each batch appends only the (hour, listing)
+    Crawls received more than ``lateness_hours`` after they were made are left out; no
+    other record is, in whatever order the files arrive.  Copies are removed per snapshot
+    id, so the state keeps every id.  Each batch appends only the (hour, listing)
     counts it changed to a change log; ``read_hourly_counts`` takes the newest count
     per key and sums per hour.
     """
     feed = read_feed(spark, source, max_files)
     on_time = feed.where(~is_late(lateness_hours))
     counts = (
-        on_time.withWatermark("crawled_at", f"{lateness_hours} hours")
-        .dropDuplicates(["snapshot_id", "crawled_at"])
+        on_time.dropDuplicates(["snapshot_id"])
         .groupBy(F.window("crawled_at", "1 hour"), "appid")
         .agg(F.count(F.lit(1)).alias("crawls"))
         .select(F.col("window.start").alias("window_start"), "appid", "crawls")

@@ -33,8 +33,10 @@ class ChangeLog:
     def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing written yet
 
     def _rows(self, spark: SparkSession) -> DataFrame | None:
         """Rows of the newest base snapshot and of the batches after it."""

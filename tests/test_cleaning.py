@@ -126,5 +126,5 @@ def test_clean_chain_laws_and_idempotence(spark, odd_dir):
     assert bad.count() == 0
     twice = C.clean_catalog(once.drop("release_year")).collect()
     key = lambda r: tuple(repr(x) for x in r)
-    assert sorted(twice, key=key) == sorted(once.collect(), key=key)
+    assert sorted(map(key, twice)) == sorted(map(key, once.collect()))
     once.unpersist()

@@ -92,3 +92,11 @@ def test_quoted_empty_number_is_an_empty_field(spark):
     df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no int, line string")
     rows = sorted(L.typed_records(L.classify(df, st), st).collect(), key=lambda r: r.id)
     assert [(r.id, r.title, r.cost) for r in rows] == [(1, "", None), (2, "x", None)]
+
+
+def test_line_breaks_and_empty_texts_survive_an_export(spark, tmp_path):
+    from gamelens.plans.csv import export_catalog
+
+    rows = [("a\nb", "x"), ("c\r\nd", ""), ("", None), (None, "y\r")]
+    back = export_catalog(spark.createDataFrame(rows, "name string, developer string"), str(tmp_path / "out"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

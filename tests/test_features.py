@@ -126,3 +126,14 @@ def test_feature_table_slots_match_a_recomputation(spark, small_dir):
         raw = _vector(row.rawFeatures)
         total = src.positive_ratings + src.negative_ratings
         assert abs(raw[0] - scaled) < 1e-9 and raw[1] == src.price and raw[2] == total and raw[3:] == onehot
+
+
+def test_scaling_without_playtimes(spark):
+    from gamelens.operators.features import scaled_scalar
+    from gamelens.plans.features import playtime_scale
+
+    rows = lambda *x: spark.createDataFrame([(v,) for v in x], "average_playtime long")
+    scale = lambda df: [r["s"] for r in scaled_scalar(df, "average_playtime", "s").collect()]
+    assert scale(rows()) == scale(rows(None, None)) == []
+    assert scale(rows(5)) == [0.0]
+    assert playtime_scale(rows(None)) == playtime_scale(rows(4)) == 0.0

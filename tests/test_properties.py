@@ -57,7 +57,7 @@ def test_cleaning_is_idempotent(spark, rows):
     once = C.clean_catalog(df)
     twice = C.clean_catalog(once.drop("release_year"))
     key = lambda r: tuple(repr(x) for x in r)
-    assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
+    assert sorted(map(key, once.collect())) == sorted(map(key, twice.collect()))  # as text, where NaN equals NaN
 
 
 @SETTINGS

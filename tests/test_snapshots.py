@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from gamelens.operators.sequences import previous_in_order
+from gamelens.operators.snapshots import refresh
+
 import random
 from datetime import datetime, timedelta
 
@@ -65,4 +70,18 @@ def test_refresh_keeps_row_count_and_is_repeatable(spark, odd_dir):
     twice = P.refreshed_catalog(once, read_snapshots(spark, odd_dir))
     assert once.count() == listings.count()
     key = lambda r: tuple(repr(x) for x in r)
-    assert sorted(once.collect(), key=key) == sorted(twice.collect(), key=key)
+    assert sorted(map(key, once.collect())) == sorted(map(key, twice.collect()))
+
+
+def test_previous_rows_survive_merged_partitions(spark):
+    df = spark.range(300).select((F.col("id") % 3).alias("k"), F.col("id").alias("at"), (F.col("id") * 2).alias("v"))
+    found = previous_in_order(df, "k", ["at"], ["v"], partitions=7)
+    want = sorted((i % 3, i, 2 * i, 2 * (i - 3) if i > 2 else None) for i in range(300))
+    for same in (found, found.coalesce(1), found.limit(0).unionAll(found)):
+        assert sorted(map(tuple, same.collect())) == want
+
+
+def test_rows_without_a_key_pass_the_refresh(spark):
+    listings = spark.createDataFrame([(1, 5), (None, 7), (None, 7), (2, None)], "appid long, price int")
+    latest = spark.createDataFrame([(1, 6), (3, 9)], "appid long, price int")
+    assert sorted(map(tuple, refresh(listings, latest, ["price"]).collect()), key=repr) == sorted([(1, 6), (None, 7), (None, 7), (2, None)], key=repr)

@@ -111,3 +111,14 @@ def test_compacted_change_log_reads_the_same(spark, odd_dir):
     assert_same_rows(SF.read_hourly_counts(spark, table), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
     assert SF.compact_hourly_counts(spark, table) > upto
     assert_same_rows(SF.read_hourly_counts(spark, table), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("order", ["received_at", "crawled_at desc"])
+def test_hourly_counts_do_not_depend_on_arrival(spark, odd_dir, tmp_path, order):
+    feed = spark.read.parquet(f"{odd_dir}/listing_snapshots.parquet")
+    parts = feed.withColumn("part", F.expr(f"ntile(4) over (order by {order}, snapshot_id)"))
+    for part in range(1, 5):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    args = (str(tmp_path / "feed"), str(tmp_path / "table"), str(tmp_path / "progress"))
+    SF.hourly_crawl_counts(spark, *args, max_files=1).awaitTermination()
+    assert_same_rows(SF.read_hourly_counts(spark, args[1]), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
