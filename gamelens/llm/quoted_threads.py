@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.llm.text import SPACES
+from gamelens.llm.text import SPACES, let
 
 _MARKS = "^[ \\t]*(?:>[ \\t]?)*"
 
@@ -46,11 +46,15 @@ def link_replies(messages: DataFrame, text: str = "text", message_id: str = "mes
     Ids order the messages in time.  A message that quotes several others answers the one it
     quotes most of; ties go to the later one.
     """
+    hashed = lambda passage: let(_normal(passage["body"]), lambda body: F.struct(
+        passage["level"].alias("level"), F.char_length(body).alias("size"), F.xxhash64(body).alias("h1"), F.xxhash64(F.lit(1), body).alias("h2"),
+    ))
     runs = (
         _passages(messages.select(F.col(message_id).alias("message_id"), F.col(text).alias("text")), "text")
         .where("message_id is not null")
-        .select("message_id", F.explode("passages").alias("passage")).select("message_id", "passage.level", _normal(F.col("passage.body")).alias("body"))
-        .where("level < 2 and body <> ''").select("message_id", "level", F.char_length("body").alias("size"), F.xxhash64("body").alias("h1"), F.xxhash64(F.lit(1), "body").alias("h2"))
+        # explode would have Spark test the passages first, with a second copy of their parsing
+        .select("message_id", F.explode_outer(F.transform("passages", hashed)).alias("passage")).select("message_id", "passage.*")
+        .where("level < 2 and size > 0")
     )
     writers = runs.where("level = 0").groupBy("h1", "h2").agg(F.min("message_id").alias("parent_id"))
     quotes = runs.where("level = 1").join(writers, ["h1", "h2"]).where("parent_id < message_id")
