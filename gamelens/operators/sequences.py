@@ -15,7 +15,7 @@ or renumber partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,3 +102,35 @@ def previous_in_order(
     field = {f.name: f for f in df.schema.fields}
     schema = T.StructType(list(df.schema.fields) + [T.StructField(prefix + v, field[v].dataType) for v in values])
     return ordered.mapInArrow(_lag_task(key, values, watch, prefix, distinct_on, links), schema)
+
+
+def runs_in_order(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """The longest runs of rows with one ``value`` among each ``key``'s rows in ``order``.
+
+    One row per run: key, position (1, 2, ... within the key), value, start and end (the
+    first ``order`` column of the run's first and last row) and rows.  ``order`` must make
+    the order total, and ``value`` must not be null.
+
+    Runs are first found within each range of rows, so a hot key is shared by many tasks;
+    a small table with one row per key and range then joins the runs that cross ranges.
+    """
+    rows = _checkpointed(df.repartitionByRange(key, *order).withColumn(PID, F.spark_partition_id()))
+    within = Window.partitionBy(key, PID).orderBy(*order)
+    change = F.when(F.col(value) != F.lag(value).over(within), 1).otherwise(0)
+    pieces = (
+        rows.withColumn("_change", change).withColumn("_run", F.sum("_change").over(within))
+        .groupBy(key, PID, "_run")
+        .agg(F.min(value).alias(value), F.min(order[0]).alias("start"), F.max(order[0]).alias("end"), F.count(F.lit(1)).alias("rows"))
+    )
+    ranges = pieces.groupBy(key, PID).agg(
+        F.min_by(value, "_run").alias("_head"), F.max_by(value, "_run").alias("_tail"), F.max("_run").alias("_changes")
+    )
+    by_key = Window.partitionBy(key).orderBy(PID)
+    opens = F.when(F.col("_head") == F.lag("_tail").over(by_key), 0).otherwise(1)
+    first = ranges.withColumn("_opens", opens).select(
+        key, PID, (F.sum(F.col("_opens") + F.col("_changes")).over(by_key) - F.col("_changes")).alias("_first")
+    )
+    return (
+        pieces.join(first, [key, PID]).groupBy(key, (F.col("_first") + F.col("_run")).alias("position"))
+        .agg(F.min(value).alias(value), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows"))
+    )

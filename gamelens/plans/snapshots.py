@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.operators import snapshots as S
+from gamelens.operators.sequences import runs_in_order
 from gamelens.sources.tables import read_listings, read_snapshots
 from gamelens.workspace import job_folder
 
@@ -75,6 +76,42 @@ SELECT * FROM w WHERE old_owners IS NOT NULL AND new_owners IS NOT NULL AND old_
 """
 
 
+def price_history(crawls: DataFrame) -> DataFrame:
+    """Every period in which a listing's crawls show one price, numbered in time order.
+
+    Crawls without an appid or a price are passed over and do not break a period.
+    """
+    priced = crawls.where(F.col("appid").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")).select(
+        "snapshot_id", "appid", "crawled_at", F.when(F.col("price") == 0, 0.0).otherwise(F.col("price")).alias("price")
+    )
+    periods = runs_in_order(S.distinct_snapshots(priced), "appid", S.ORDER, "price")
+    following = periods.select("appid", (F.col("position") - 1).alias("position"), F.col("start").alias("next_crawled_at"))
+    return periods.join(following, ["appid", "position"], "left").select(
+        "appid", "position", "price", F.col("start").alias("first_crawled_at"), F.col("end").alias("last_crawled_at"),
+        "next_crawled_at", F.col("rows").alias("crawls"),
+    )
+
+
+def price_history_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's successive prices, to measure how long and how deep its sales are."""
+    return price_history(read_snapshots(spark, data_dir))
+
+
+PRICE_HISTORY_BY_LISTING_SQL = """
+WITH d AS (SELECT DISTINCT snapshot_id, appid, crawled_at, price FROM listing_snapshots
+           WHERE appid IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+c AS (SELECT *, CASE WHEN price = lag(price) OVER o THEN 0 ELSE 1 END AS opens
+      FROM d WINDOW o AS (PARTITION BY appid ORDER BY crawled_at, snapshot_id)),
+p AS (SELECT *, sum(opens) OVER (PARTITION BY appid ORDER BY crawled_at, snapshot_id) AS position FROM c),
+g AS (SELECT appid, CAST(position AS BIGINT) AS position, min(price) AS price, min(crawled_at) AS first_crawled_at,
+             max(crawled_at) AS last_crawled_at, count(*) AS crawls
+      FROM p GROUP BY ALL)
+SELECT appid, position, price, first_crawled_at, last_crawled_at,
+       lead(first_crawled_at) OVER (PARTITION BY appid ORDER BY position) AS next_crawled_at, crawls
+FROM g
+"""
+
+
 def daily_rating_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing and UTC day: first and last positive count and the growth between."""
     snaps = read_snapshots(spark, data_dir).where(

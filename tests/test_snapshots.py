@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from gamelens.operators.sequences import previous_in_order
+from gamelens.operators.sequences import previous_in_order, runs_in_order
 from gamelens.plans import snapshots as P
 from tests.conftest import assert_same_rows
 
@@ -20,6 +20,7 @@ CASES = [
     (P.rating_deltas, P.RATING_DELTAS_SQL),
     (P.price_change_events, P.PRICE_CHANGE_EVENTS_SQL),
     (P.owners_band_changes, P.OWNERS_BAND_CHANGES_SQL),
+    (P.price_history_by_listing, P.PRICE_HISTORY_BY_LISTING_SQL),
     (P.daily_rating_growth, P.DAILY_RATING_GROWTH_SQL),
     (P.catalog_refresh_merge, P.CATALOG_REFRESH_MERGE_SQL),
     (P.duplicate_listings, P.DUPLICATE_LISTINGS_SQL),
@@ -85,3 +86,18 @@ def test_rows_without_a_key_pass_the_refresh(spark):
     listings = spark.createDataFrame([(1, 5), (None, 7), (None, 7), (2, None)], "appid long, price int")
     latest = spark.createDataFrame([(1, 6), (3, 9)], "appid long, price int")
     assert sorted(map(tuple, refresh(listings, latest, ["price"]).collect()), key=repr) == sorted([(1, 6), (None, 7), (None, 7), (2, None)], key=repr)
+
+
+def test_runs_of_a_hot_key_cross_ranges(spark):
+    rng = random.Random(9)
+    rows = [(1 if i % 5 else 2, i, float(rng.randint(0, 3) if i < 300 else 7)) for i in range(900)]
+    want = []
+    for key in (1, 2):
+        position, last = 0, None
+        for _, at, value in (r for r in rows if r[0] == key):
+            if value != last:
+                position, last = position + 1, value
+                want.append([key, position, value, at, at, 0])
+            want[-1][4:] = [at, want[-1][5] + 1]
+    df = spark.createDataFrame(rows, "k long, at long, v double")
+    assert sorted(map(list, runs_in_order(df, "k", ["at"], "v").collect())) == want
