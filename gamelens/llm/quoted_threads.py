@@ -66,19 +66,24 @@ def conversation_roots(messages: DataFrame, replies: DataFrame, message_id: str
     """(message_id, parent_id, conversation_id, depth) of every message.
 
     Each round doubles the distance that a message looks up its chain of parents, so the
-    number of rounds is the logarithm of the longest chain.  Rounds are checkpointed.
+    number of rounds is the logarithm of the longest chain.  A message that has reached its
+    first one takes no part in later rounds.  Rounds are checkpointed.
     """
     ids = messages.select(F.col(message_id).alias("message_id")).where("message_id is not null").distinct()
     found = ids.join(replies, "message_id", "left").select(
-        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"),
+        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
+        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"), F.col("parent_id").isNotNull().alias("climbs"),
     ).checkpoint()
-    while True:
-        above = found.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        if not found.where("depth > 0").join(above, "top", "left_semi").take(1):
-            return found.withColumnRenamed("top", "conversation_id")
-        found = found.join(above, "top", "left").select(
-            "message_id", "parent_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+    arrived, climbing = found.where("not climbs"), found.where("climbs")
+    while climbing.take(1):
+        above = arrived.union(climbing).select(
+            F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("climbs").alias("goes_on"),
+        )
+        found = climbing.join(above, "top").select(
+            "message_id", "parent_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("goes_on").alias("climbs"),
         ).checkpoint()
+        arrived, climbing = arrived.union(found.where("not climbs")), found.where("climbs")
+    return arrived.drop("climbs").withColumnRenamed("top", "conversation_id")
 
 
 def rebuild_conversations(messages: DataFrame, text: str = "text", message_id: str = "message_id") -> DataFrame:

@@ -212,3 +212,16 @@ def test_quoted_messages_form_conversations(spark):
     assert {(r.message_id, r.conversation_id, r.depth, r.text) for r in got.collect()} == {
         (1, 1, 0, "Hello all\nhow are you"), (2, 1, 1, "Fine, and you there?"), (3, 1, 2, "Good"), (4, 4, 0, None), (5, 5, 0, "hm"), (None, None, None, "x")}
     assert quoted_threads.rebuild_conversations(got.select("message_id", "text").limit(0)).count() == 0
+
+
+def test_conversation_roots_of_long_and_wide_trees(spark):
+    parent = {i: i - 1 for i in range(2, 80)} | {i: 200 for i in range(201, 230)} | {300: 40}
+    messages = spark.createDataFrame([(i,) for i in (1, 200, 400, *parent)], "message_id long")
+    replies = spark.createDataFrame(list(parent.items()), "message_id long, parent_id long")
+
+    def climb(i: int, depth: int = 0) -> tuple[int, int]:
+        return climb(parent[i], depth + 1) if i in parent else (i, depth)
+
+    got = quoted_threads.conversation_roots(messages, replies).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in got} == {i: (parent.get(i), *climb(i)) for i in (1, 200, 400, *parent)}
+    assert len(got) == len(parent) + 3
