@@ -7,7 +7,7 @@ from itertools import islice
 
 import numpy as np
 
-#: Runs whose tokens are remembered; beyond that the memory is emptied before the next texts.
+#: Runs whose tokens are remembered by default; beyond that the memory is emptied before the next texts.
 REMEMBERED = 200_000
 #: Texts that are tokenised together, which bounds a task's memory.
 TEXTS = 1000
@@ -28,8 +28,8 @@ class RunCache:
     number of ids of each.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], tokenise: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
-        self.cut, self.tokenise = cut, tokenise
+    def __init__(self, cut: Callable[[str], list[str]], tokenise: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED) -> None:
+        self.cut, self.tokenise, self.remembered = cut, tokenise, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -38,7 +38,7 @@ class RunCache:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each text; none for null."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self._forget()
         first, places = len(self.known), []
         for text in texts:

@@ -17,22 +17,24 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gamelens.llm.run_cache import TEXTS, RunCache
 
-#: Words handed to the tokenizer in one call.
-WORDS_AT_ONCE = 10_000
+#: Words handed to the tokenizer in one string, and strings in one call.
+WORDS, STRINGS = 50, 200
+#: Words whose ids a task remembers.
+REMEMBERED = 400_000
 _WORDS = re.compile("[^\t-\r ]+")
 #: How the tokenizer cuts lower-case text in Latin letters, which it does before merging.
-_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ſ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ſ0-9²³¹¼-¾]+")
+_PIECES = re.compile("[a-zªµºß-öø-ſ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ſ0-9²³¹¼-¾]+")
 _NOT_LATIN = re.compile("[^\x00-ſ]|<\\|")
 _FACTORS = np.array([1, 4, 16, 64], np.uint8)
 #: For each control byte, which of the four bytes of its four values are stored.
@@ -67,25 +69,36 @@ def _cache(definition: str) -> RunCache:
     tokenizer = Tokenizer.from_str(definition)
 
     def tokenise(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
-        ids = [x.ids for part in parts for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
+        groups = [words[at : at + WORDS] for at in range(0, len(words), WORDS)]
+        ids, counts = [], []
+        for at in range(0, len(groups), STRINGS):
+            part = groups[at : at + STRINGS]
+            for group, found in zip(part, tokenizer.encode_batch([" ".join(x) for x in part], add_special_tokens=False)):
+                word_ends = np.cumsum([len(word) + 1 for word in group])
+                starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+                ids.append(np.array(found.ids, np.int32))
+                counts.append(np.bincount(np.searchsorted(word_ends, starts, "right"), minlength=len(group)))
+        return np.concatenate(ids), np.concatenate(counts)
 
-    return RunCache(_cut, tokenise)
+    return RunCache(_cut, tokenise, REMEMBERED)
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of Arrow batches, few at a time, which bounds a task's memory."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.slice(at, TEXTS).to_pylist()
 
 
 def _encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """Ids of each text and the end id, as little-endian 32-bit numbers."""
     definition = Path(tokenizer_path).read_text("utf-8")
 
-    @F.pandas_udf("binary")
-    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _cache(definition)
-        for texts in batches:
-            for at in range(0, len(texts), TEXTS):
-                ids = cache.encode(texts.iloc[at : at + TEXTS].tolist())
-                yield pd.Series([np.append(x, end_id).astype("<u4").tobytes() for x in ids], dtype=object)
+        for texts in _slices(batches):
+            yield pa.array([np.append(x, end_id).astype("<u4").tobytes() for x in cache.encode(texts)], pa.binary())
 
     return column(text)
 
@@ -93,15 +106,15 @@ def _encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
 def _frequency_order(encoded: DataFrame) -> list[int]:
     """All ids that occur, most frequent first."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(total))
+        for ids in _slices(batch["ids"] for batch in batches):
+            found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
-        yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
+        yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(total), "n": total[total > 0]})
 
-    counts = encoded.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return [x["id"] for x in counts.orderBy(F.desc("n"), "id").collect()]
 
 
@@ -119,10 +132,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     rank = np.zeros(order.max(initial=0) + 1, np.uint32)
     rank[order] = np.arange(len(order))
 
-    @F.pandas_udf("n_tokens long, control binary, data binary")
-    def packed(ids: pd.Series) -> pd.DataFrame:
-        values = [rank[np.frombuffer(x, "<u4")] for x in ids]
-        return pd.DataFrame([(len(x), *pack(x)) for x in values], columns=["n_tokens", "control", "data"])
+    @F.arrow_udf("n_tokens long, control binary, data binary")
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _slices(batches):
+            control, data = zip(*(pack(rank[np.frombuffer(x, "<u4")]) for x in ids))
+            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+            yield pa.StructArray.from_arrays([counts, pa.array(control, pa.binary()), pa.array(data, pa.binary())], ["n_tokens", "control", "data"])
 
     (
         encoded.select("doc_id", packed("ids").alias("packed")).select("doc_id", "packed.*")
