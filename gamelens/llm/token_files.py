@@ -31,11 +31,11 @@ from gamelens.llm.run_cache import TEXTS, RunCache
 #: Words handed to the tokenizer in one string, and strings in one call.
 WORDS, STRINGS = 50, 200
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 _WORDS = re.compile("[^\t-\r ]+")
 #: How the tokenizer cuts lower-case text in Latin letters, which it does before merging.
 _PIECES = re.compile("[a-zªµºß-öø-ſ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ſ0-9²³¹¼-¾]+")
-_NOT_LATIN = re.compile("[^\x00-ſ]|<\\|")
+_NOT_LATIN = re.compile("[^\x00-ſ]")
 _FACTORS = np.array([1, 4, 16, 64], np.uint8)
 #: For each control byte, which of the four bytes of its four values are stored.
 _STORED = np.arange(4) < ((np.arange(256)[:, None] // _FACTORS) % 4 + 1)[:, :, None]
@@ -59,7 +59,8 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _cut(text: str) -> list[str]:
     """Stretches of a text that no token spans: the tokenizer's own pieces, or else whole words."""
-    return _WORDS.findall(text) if _NOT_LATIN.search(text) else _PIECES.findall(text.lower())
+    latin = "<|" not in text and (text.isascii() or not _NOT_LATIN.search(text))
+    return _PIECES.findall(text.lower()) if latin else _WORDS.findall(text)
 
 
 @lru_cache(maxsize=1)
@@ -90,26 +91,25 @@ def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
             yield batch.slice(at, TEXTS).to_pylist()
 
 
-def _encode(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of each text and the end id, as little-endian 32-bit numbers."""
-    definition = Path(tokenizer_path).read_text("utf-8")
+def _encode(text: Column, definition: str, end_id: int, width: str) -> Column:
+    """Ids of each text and the end id, as numbers of the given numpy type."""
 
     @F.arrow_udf("binary")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _cache(definition)
         for texts in _slices(batches):
-            yield pa.array([np.append(x, end_id).astype("<u4").tobytes() for x in cache.encode(texts)], pa.binary())
+            yield pa.array([np.append(x, end_id).astype(width).tobytes() for x in cache.encode(texts)], pa.binary())
 
     return column(text)
 
 
-def _frequency_order(encoded: DataFrame) -> list[int]:
+def _frequency_order(encoded: DataFrame, width: str) -> list[int]:
     """All ids that occur, most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for ids in _slices(batch["ids"] for batch in batches):
-            found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(ids), width), minlength=len(total))
             found[: len(total)] += total
             total = found
         yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(total), "n": total[total > 0]})
@@ -125,9 +125,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     written each for itself, and rows without an id come first.
     """
     spark = docs.sparkSession
-    docs.select(F.col(doc_id).alias("doc_id"), _encode(F.col(text), tokenizer_path, end_id).alias("ids")).write.parquet(f"{folder}/encoded")
+    definition = Path(tokenizer_path).read_text("utf-8")
+    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    width = "<u2" if largest < 1 << 16 else "<u4"
+    docs.select(F.col(doc_id).alias("doc_id"), _encode(F.col(text), definition, end_id, width).alias("ids")).write.parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
-    order = np.array(_frequency_order(encoded), np.int64)
+    order = np.array(_frequency_order(encoded, width), np.int64)
     spark.createDataFrame(pd.DataFrame({"rank": np.arange(len(order)), "id": order}), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
     rank = np.zeros(order.max(initial=0) + 1, np.uint32)
     rank[order] = np.arange(len(order))
@@ -135,14 +138,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     @F.arrow_udf("n_tokens long, control binary, data binary")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in _slices(batches):
-            control, data = zip(*(pack(rank[np.frombuffer(x, "<u4")]) for x in ids))
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+            control, data = zip(*(pack(rank[np.frombuffer(x, width)]) for x in ids))
+            counts = pa.array([len(x) // np.dtype(width).itemsize for x in ids], pa.int64())
             yield pa.StructArray.from_arrays([counts, pa.array(control, pa.binary()), pa.array(data, pa.binary())], ["n_tokens", "control", "data"])
 
     (
-        encoded.select("doc_id", packed("ids").alias("packed")).select("doc_id", "packed.*")
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/tokens")
+        encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        .select("doc_id", F.spark_partition_id().alias("part"), packed("ids").alias("packed"))
+        .select("doc_id", "packed.*", "part").write.parquet(f"{folder}/tokens")
     )
 
 
