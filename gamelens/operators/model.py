@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_side(key: str = "appid", train: float = 0.8, seed: int = 42):
+def split_side(key: str | Column = "appid", train: float = 0.8, seed: int = 42):
     """'train' or 'test' from a seeded hash of ``key`` alone.
 
     The side depends only on the key and the seed, so reruns and other partitionings
     agree, every row of a key is on one side, and null keys share one side.  The hash
     is the first 32 bits of ``md5('<seed>:<key>')``, which any SQL engine can repeat.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), (F.col(key) if isinstance(key, str) else key).cast("string")))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 10000
     return F.when(bucket < int(round(train * 10000)), F.lit("train")).otherwise(F.lit("test"))
 

@@ -226,9 +226,18 @@ def _test_scores(model, data: DataFrame) -> tuple[int, float | None, float | Non
     return n, hit / n, max(pos, n - pos) / n
 
 
-def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the training share, score the test share, report accuracy and majority rate."""
-    ex = _cached_examples(spark, data_dir)
+def popularity_model(spark: SparkSession, data_dir: str, split_by: str = "game") -> DataFrame:
+    """Train on the training share, score the test share, report accuracy and majority rate.
+
+    ``split_by`` is "game", which keeps all examples of a game on one side, or "row", which
+    draws every distinct example for itself.
+    """
+    if split_by not in ("game", "row"):
+        raise ValueError(f"split_by must be 'game' or 'row', not {split_by!r}")
+    ex = examples_from(read_listings(spark, data_dir))
+    if split_by == "row":
+        ex = ex.withColumn("side", MO.split_side(F.to_json(F.struct(*[c for c in ex.columns if c != "side"]))))
+    ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = ex.count()
         _, model, data = _fit(ex)

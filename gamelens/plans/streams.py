@@ -2,13 +2,15 @@
 
 Each job streams the table's Parquet file with an available-now trigger into its own
 folder under the job workspace (output table plus checkpoint), waits, and returns the
-final table.  Running a job again resumes from its checkpoint: with no new input it
-changes nothing, which is the restart guarantee the jobs are built for.
+final table.  Running a job again over the same files resumes from its checkpoint and
+changes nothing, which is the restart guarantee the jobs are built for; when a file was
+added or replaced, the job starts anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamelens.sources.tables import LISTINGS, SNAPSHOTS
 from gamelens.streaming import catalog as SC
@@ -21,14 +23,21 @@ def table_stream_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.[p]arquet"
 
 
-def _folders(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    root = job_folder(spark, job, data_dir)
+def _folders(spark: SparkSession, job: str, data_dir: str, name: str) -> tuple[str, str]:
+    """Output table and checkpoint of a job, which belong to the table's files as they are now.
+
+    A stream doesn't notice when a file that it has read is replaced, so changed files get
+    new folders and are read from the start.
+    """
+    files = spark.read.format("binaryFile").load(table_stream_source(data_dir, name))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+    root = job_folder(spark, job, f"{data_dir.rstrip('/')}#{state}")
     return f"{root}/table", f"{root}/checkpoint"
 
 
 def snapshot_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl feed ingested as a stream, each snapshot once."""
-    table, ckpt = _folders(spark, "snapshot_stream_ingest", data_dir)
+    table, ckpt = _folders(spark, "snapshot_stream_ingest", data_dir, SNAPSHOTS)
     SF.ingest_snapshots(spark, table_stream_source(data_dir, SNAPSHOTS), table, ckpt).awaitTermination()
     return spark.read.parquet(table)
 
@@ -38,7 +47,7 @@ SNAPSHOT_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM listing_snapshots"
 
 def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest crawl of every listing, kept by upserting each streamed batch."""
-    table, ckpt = _folders(spark, "listing_state_upsert", data_dir)
+    table, ckpt = _folders(spark, "listing_state_upsert", data_dir, SNAPSHOTS)
     SF.upsert_listing_state(spark, table_stream_source(data_dir, SNAPSHOTS), table, ckpt).awaitTermination()
     return SF.read_listing_state(spark, ckpt)
 
@@ -53,7 +62,7 @@ WHERE r = 1
 
 def hourly_crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawls and crawled listings per hour of crawl time, late records left out."""
-    table, ckpt = _folders(spark, "hourly_crawl_counts", data_dir)
+    table, ckpt = _folders(spark, "hourly_crawl_counts", data_dir, SNAPSHOTS)
     SF.hourly_crawl_counts(spark, table_stream_source(data_dir, SNAPSHOTS), table, ckpt).awaitTermination()
     return SF.read_hourly_counts(spark, table)
 
@@ -69,7 +78,7 @@ FROM d GROUP BY 1
 
 def late_snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records received more than a day after their crawl, each once."""
-    table, ckpt = _folders(spark, "late_snapshot_quarantine", data_dir)
+    table, ckpt = _folders(spark, "late_snapshot_quarantine", data_dir, SNAPSHOTS)
     SF.quarantine_late(spark, table_stream_source(data_dir, SNAPSHOTS), table, ckpt).awaitTermination()
     return spark.read.parquet(table)
 
@@ -84,7 +93,7 @@ WHERE epoch_us(received_at) - epoch_us(crawled_at) > 86400000000
 
 def streaming_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre token counts kept up to date over the listings read as a stream."""
-    table, ckpt = _folders(spark, "streaming_genre_counts", data_dir)
+    table, ckpt = _folders(spark, "streaming_genre_counts", data_dir, LISTINGS)
     SC.genre_counts_stream(spark, table_stream_source(data_dir, LISTINGS), table, ckpt).awaitTermination()
     return SC.read_genre_counts(spark, table)
 
@@ -98,7 +107,7 @@ GROUP BY t.genre
 
 def streaming_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price band counts kept up to date over the listings read as a stream."""
-    table, ckpt = _folders(spark, "streaming_price_ranges", data_dir)
+    table, ckpt = _folders(spark, "streaming_price_ranges", data_dir, LISTINGS)
     SC.price_ranges_stream(spark, table_stream_source(data_dir, LISTINGS), table, ckpt).awaitTermination()
     return SC.read_price_ranges(spark, table)
 

@@ -44,20 +44,14 @@ def _start(writer, checkpoint: str, once: bool):
 
 def ingest_snapshots(
     spark: SparkSession, source: str, table: str, checkpoint: str, once: bool = True,
-    max_files: int | None = None, dedupe_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append every distinct crawl (by snapshot_id) to the Parquet table ``table``.
 
     The file sink commits each batch atomically with the checkpoint, so a restart
-    neither loses nor repeats rows.  Deduplication state holds every snapshot id seen;
-    ``dedupe_horizon`` (e.g. ``"7 days"``) bounds it with a watermark on
-    ``received_at`` for feeds that deliver in receipt order.
+    neither loses nor repeats rows.  Deduplication state holds every snapshot id seen.
     """
-    feed = read_feed(spark, source, max_files)
-    if dedupe_horizon:
-        unique = feed.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["snapshot_id"])
-    else:
-        unique = feed.dropDuplicates(["snapshot_id"])
+    unique = read_feed(spark, source, max_files).dropDuplicates(["snapshot_id"])
     return _start(unique.writeStream.format("parquet").outputMode("append"), checkpoint, once).start(table)
 
 

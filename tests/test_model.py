@@ -67,6 +67,13 @@ def test_model_reports(spark, small_dir):
     assert sweep[0.01].accuracy >= sweep[0.01].majority_rate - 1e-9
 
 
+def test_row_split_draws_examples_instead_of_games(spark, small_dir):
+    by_game, by_row = (P.popularity_model(spark, small_dir, split_by=x).first() for x in ("game", "row"))
+    assert by_row.examples == by_game.examples and by_row.test_rows != by_game.test_rows
+    assert 0.15 < by_row.test_rows / by_row.examples < 0.25
+    assert P.popularity_model(spark, small_dir, split_by="row").first() == by_row
+
+
 def test_learning_beats_majority_on_a_separable_signal(spark):
     # Made-up examples where the genre alone decides the label.
     rows = [(i, "rpg" if i % 2 else "casual", 1.0 + i % 7, float(i % 5), i % 2) for i in range(400)]

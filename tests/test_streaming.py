@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -122,3 +123,17 @@ def test_hourly_counts_do_not_depend_on_arrival(spark, odd_dir, tmp_path, order)
     args = (str(tmp_path / "feed"), str(tmp_path / "table"), str(tmp_path / "progress"))
     SF.hourly_crawl_counts(spark, *args, max_files=1).awaitTermination()
     assert_same_rows(SF.read_hourly_counts(spark, args[1]), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
+
+
+def test_changed_table_files_are_read_anew(spark, odd_dir, tmp_path):
+    listings = spark.read.parquet(f"{odd_dir}/listings.parquet")
+    table = str(tmp_path / "listings.parquet")
+    counted = lambda: sum(r["count"] for r in P.streaming_price_ranges(spark, str(tmp_path)).collect())
+    listings.limit(20).write.parquet(table)
+    assert counted() == counted() == 20
+    listings.limit(30).write.mode("append").parquet(table)
+    assert counted() == 50
+    listings.limit(70).write.mode("overwrite").parquet(table)
+    assert counted() == 70
+    with pytest.raises(AnalysisException):
+        P.streaming_price_ranges(spark, str(tmp_path / "missing"))
