@@ -3,16 +3,17 @@
 The verdict compares two multinomials over hashed word n-grams, one of a trusted set of
 documents and one of the whole corpus.  A document is kept when its mean log ratio per
 n-gram reaches a fixed threshold, so long and short texts are held to the same standard
-and the same document always gets the same answer.
+and the same document always gets the same answer.  Trusted counts are weighted so that
+every language has its share of the corpus, however the trusted documents are spread.
 
 Everything is built from Spark SQL functions.  No row leaves its task: the only shuffle
-is the partial aggregation of the bucket counts, whose size is the number of buckets.
+is the partial aggregation of the bucket counts, whose size is the number of buckets and
+languages.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,12 @@ from gamelens.llm.text import NOT_SPACE, SPACES, let, words
 BUCKETS = 16384
 #: Trusted documents used at most, the lowest by a hash of their id.
 TRUSTED_LIMIT = 20000
-#: N-grams added to the trusted counts.
+#: N-grams added to the trusted counts of each language.
 SMOOTHING = 1000
-#: Smallest mean log ratio per n-gram of a kept document.
-THRESHOLD = -0.045
+#: Parts of the trusted set; each is scored by the others to find what a clean document scores.
+PARTS = 8
+#: Smallest mean log ratio per n-gram of a kept document; a clean one has 0 on average.
+THRESHOLD = -0.06
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
@@ -51,11 +54,19 @@ def _bucket(feature: Column, buckets: int) -> Column:
     return F.pmod(feature, F.lit(buckets)).cast("int")
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id", buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT) -> list[float]:
+def log_ratios(
+    docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id", buckets: int = BUCKETS,
+    trusted_limit: int = TRUSTED_LIMIT, language: str = "lang",
+) -> list[float]:
     """Log of trusted over raw probability of every bucket.
 
-    The trusted counts are smoothed with SMOOTHING n-grams that are spread like the raw ones,
-    so a small trusted set pulls every ratio towards 0.
+    The trusted counts of each language are smoothed with SMOOTHING n-grams that are spread like
+    its raw ones and then scaled to its raw total.  A language without trusted documents thus
+    counts as it is.  Documents without a language, or all if the column is missing, form one.
+
+    A small trusted set knows few of the n-grams of other clean documents, which lowers their
+    scores.  Each part of the set is therefore scored by the rest of it, and the ratios are moved
+    by the mean of its language.
 
     Raw counts cover every document.  ``trusted_ids`` holds the ids of trusted documents in
     its ``doc_id`` column; at most ``trusted_limit`` of them are used, so the broadcast side
@@ -65,19 +76,31 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_
         trusted_ids.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
         .orderBy(F.xxhash64("_trusted"), "_trusted").limit(trusted_limit)
     )
-    flagged = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
+    spoken = F.coalesce(F.col(language).cast("string"), F.lit("")) if language in docs.columns else F.lit("")
+    flagged = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), spoken.alias("language")).join(F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
+    part = F.when(F.col("_trusted").isNotNull(), F.pmod(F.xxhash64("_trusted"), F.lit(PARTS)))
     counts = (
-        flagged.select(F.col("_trusted").isNotNull().alias("trusted"), F.explode_outer(let(_hashes(F.col("_text")), _features)).alias("feature"))
-        .groupBy(_bucket(F.col("feature"), buckets).alias("bucket"))
-        .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("trusted"))
-        .collect()
+        flagged.select("language", part.alias("part"), F.explode_outer(let(_hashes(F.col("_text")), _features)).alias("feature"))
+        .groupBy("language", _bucket(F.col("feature"), buckets).alias("bucket"))
+        .agg(F.count("*").alias("raw"), *[F.count_if(F.col("part") == i).alias(f"part_{i}") for i in range(PARTS)])
+        .where("bucket is not null")  # null: texts without words
+        .toArrow()
     )
-    raw, trusted = sum(x["raw"] for x in counts if x["bucket"] is not None), sum(x["trusted"] for x in counts if x["bucket"] is not None)
-    ratios = [0.0] * buckets
-    for row in counts:
-        if row["bucket"] is not None:  # null: texts without words
-            ratios[row["bucket"]] = math.log((row["trusted"] * raw / row["raw"] + SMOOTHING) / (trusted + SMOOTHING))
-    return ratios
+    if not counts.num_rows:
+        return [0.0] * buckets
+    spoken_in = np.unique(counts["language"].to_numpy().astype(str), return_inverse=True)[1]
+    bucket, raw, *parts = (counts[name].to_numpy() for name in ("bucket", "raw", *[f"part_{i}" for i in range(PARTS)]))
+    of_language = lambda values: np.bincount(spoken_in, values)
+    of_bucket = lambda values: np.bincount(bucket, values, buckets)
+    size, total = of_language(raw)[spoken_in], np.maximum(of_bucket(raw), 1)
+
+    def ratios(trusted: np.ndarray) -> np.ndarray:
+        share = (trusted + SMOOTHING * raw / size) / (of_language(trusted)[spoken_in] + SMOOTHING)
+        return np.log(np.where(of_bucket(raw) > 0, of_bucket(share * size) / total, 1))
+
+    trusted = sum(parts)
+    clean = sum(of_language(x * ratios(trusted - x)[bucket]) for x in parts) / np.maximum(of_language(trusted), 1)
+    return (ratios(trusted) - of_bucket(clean[spoken_in] * raw) / total).tolist()
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -120,7 +143,7 @@ def text_statistics(text: Column, ratios: Column | None = None) -> Column:
 
 def quality_rules(
     docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id",
-    threshold: float = THRESHOLD, buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT,
+    threshold: float = THRESHOLD, buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT, language: str = "lang",
 ) -> DataFrame:
     """Adds the text statistics, base_failed, log_ratio and kept to every document.
 
@@ -129,7 +152,7 @@ def quality_rules(
     same answer; an empty table gives an empty table.  Columns of the input whose names clash
     with the added ones are replaced.
     """
-    table = ",".join(f"{x:.5g}" for x in log_ratios(docs, trusted_ids, text, doc_id, buckets, trusted_limit))
+    table = ",".join(f"{x:.5g}" for x in log_ratios(docs, trusted_ids, text, doc_id, buckets, trusted_limit, language))
 
     def judged(s: Column) -> Column:
         failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"])

@@ -69,6 +69,16 @@ def test_quality_rules_keep_what_resembles_the_trusted_texts(spark, empty):
     assert quality_rules.quality_rules(empty, trusted).count() == 0
 
 
+def test_quality_rules_keep_languages_with_few_trusted_texts(spark):
+    rng = random.Random(11)
+    spoken = {"aa": WORDS, "bb": [w[::-1] + "o" for w in WORDS]}
+    good = [(i, " ".join(rng.choice(spoken[lang]) for _ in range(300)), lang) for i, lang in enumerate(["aa"] * 60 + ["bb"] * 60)]
+    junk = [(200 + i, " ".join(rng.choice(WORDS).upper() + "!!" for _ in range(300)), "aa") for i in range(20)]
+    trusted = spark.createDataFrame([(i,) for i in range(90)], "doc_id long")
+    rated = quality_rules.quality_rules(spark.createDataFrame(good + junk, "doc_id long, text string, lang string"), trusted)
+    assert {r.doc_id for r in rated.where("kept").collect()} == set(range(120))
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_line_dedup(docs, empty, keep_first):
     key = lambda line: line.encode().strip(b" \t\n\x0b\f\r").lower()
