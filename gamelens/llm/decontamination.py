@@ -22,10 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Benchmark items searched for in one pass over the corpus.
-BLOCK_ITEMS = 1000
-#: Dimensions of the latent space.
-RANK = 256
+#: Benchmark items searched for in one pass over the corpus, about; the latent space has a dimension for each.
+BLOCK_ITEMS = 256
 #: Words of a passage; passages start every half of that.
 PASSAGE_WORDS = 48
 #: Terms that describe an item: its rarest ones in the corpus.
@@ -72,7 +70,7 @@ def _matrix(items: list[list[bytes]], column: dict[bytes, int], weight: np.ndarr
     return rows * weight
 
 
-def latent_terms(items: DataFrame, column: dict[bytes, int], weight: np.ndarray, rank: int = RANK, rounds: int = 3, seed: int = 7) -> np.ndarray:
+def latent_terms(items: DataFrame, column: dict[bytes, int], weight: np.ndarray, rank: int, rounds: int = 3, seed: int = 7) -> np.ndarray:
     """The leading right singular vectors (terms x rank) of the items' TF-IDF matrix.
 
     Randomised subspace iteration: each round multiplies a thin random basis by the matrix
@@ -184,7 +182,7 @@ def find_benchmark_passages(
         rarest = [sorted(set(x[1]), key=lambda w: (frequency.get(w, 0), w))[:ITEM_TERMS] for x in items]
         column = {w: i for i, w in enumerate(sorted({w for x in rarest for w in x}))}
         weight = np.array([np.log((n + 1) / (frequency.get(w, 0) + 0.5)) for w in column], np.float32)
-        terms = latent_terms(part, column, weight, min(RANK, len(items), len(column)))
+        terms = latent_terms(part, column, weight, min(len(items), len(column)))
         searcher = Searcher(items, column, weight, terms)
 
         def search(batches: Iterator[pd.DataFrame], searcher: Searcher = searcher) -> Iterator[pd.DataFrame]:

@@ -150,6 +150,19 @@ def test_benchmark_passages(spark, empty):
     assert decontamination.find_benchmark_passages(empty, benchmark).count() == 0
 
 
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(12)
+    name = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(7))
+    strong = [[name() for _ in range(6)] for _ in range(300)]
+    items = [" ".join(x * 4) for x in strong] + [" ".join(name() for _ in range(20)) for _ in range(300)]
+    # Words of other items stand next to each copy.
+    rows = [(i, f"{' '.join(rng.choices(WORDS, k=30))} {rng.choice(strong)[0]} {x} {rng.choice(strong)[1]}") for i, x in enumerate(items)]
+    table, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    for blocks in ({}, {"block_items": 1000}):
+        found = decontamination.find_benchmark_passages(table, benchmark, **blocks).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(600)}
+
+
 def test_merge_replay_equals_the_library(docs):
     ranks = path("byte_bpe_multi_50k.tiktoken")
     merges = byte_bpe.Merges(open(ranks, "rb").read())
