@@ -2,21 +2,24 @@
 
 Quoted lines start with one ">" per level.  Every run of lines at one level is a passage; a
 message's own passages and its first-level quotes are hashed after white space, case and
-quote marks are removed, and a quote points to the first message that wrote the passage.
-The replies found that way form trees, whose roots name the conversations.
+quote marks are removed: as a whole and line by line.  A quote points to the last earlier
+message that wrote the same passage, else its lines.  The replies found that way form trees, whose roots name the
+conversations.
 
 Only DataFrame operations are used.  A passage that very many messages quote or write, such
-as a greeting, is reduced to its first writer before anything is joined.
+as a greeting, is split by message id over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.llm.text import SPACES, let
 
 _MARKS = "^[ \\t]*(?:>[ \\t]?)*"
+#: What a hash covers; the higher one says more about who wrote a quote.
+_LINE, _PASSAGE = 0, 1
 
 
 def _passages(messages: DataFrame, text: str) -> DataFrame:
@@ -40,24 +43,60 @@ def _normal(body: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(body, SPACES, " ")))
 
 
+def _hashed(passages: Column) -> Column:
+    """(run, writes, kind, size, h1, h2) of own passages and first-level quotes and of their lines."""
+
+    def parts(passage: Column, i: Column) -> Column:
+        part = lambda kind, body: F.struct(
+            i.alias("run"), (passage["level"] == 0).alias("writes"), F.lit(kind).alias("kind"), F.char_length(body).alias("size"),
+            F.xxhash64(F.lit(kind), body).alias("h1"), F.xxhash64(body, F.lit(kind)).alias("h2"),
+        )
+        whole = let(_normal(passage["body"]), lambda body: F.array(part(_PASSAGE, body)))
+        lines = F.transform(F.split(passage["body"], "\n"), lambda line: let(_normal(line), lambda body: part(_LINE, body)))
+        return F.when(passage["level"] < 2, F.concat(whole, lines)).otherwise(F.array().cast("array<struct<run:int,writes:boolean,kind:int,size:int,h1:bigint,h2:bigint>>"))
+
+    return F.filter(F.flatten(F.transform(passages, parts)), lambda x: x["size"] > 0)
+
+
+def _last_writers(parts: DataFrame) -> DataFrame:
+    """Adds parent_id to the quoted parts: the last message before theirs that wrote the same part.
+
+    The rows are sorted into ranges by hash and message, so a part that very many messages
+    hold is shared by many tasks; the last writer before a range is carried into it.
+    """
+    order = ["h1", "h2", "message_id", "writes"]
+    ranged = parts.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+    ends = ranged.groupBy("range").agg(
+        F.min(F.struct("h1", "h2")).alias("first"), F.max(F.when(F.col("writes"), F.struct("h1", "h2", "message_id"))).alias("writer"),
+    )
+    before = F.last("writer", ignorenulls=True).over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    carried = (
+        ends.withColumn("before", before).where("before.h1 = first.h1 and before.h2 = first.h2")
+        .select("range", "first.h1", "first.h2", F.col("before.message_id").alias("carried"))
+    )
+    within = Window.partitionBy("range", "h1", "h2").orderBy("message_id", "writes").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn("parent_id", F.last(F.when(F.col("writes"), F.col("message_id")), ignorenulls=True).over(within))
+        .where("not writes").join(F.broadcast(carried), ["range", "h1", "h2"], "left")
+        .withColumn("parent_id", F.coalesce("parent_id", "carried")).where("parent_id is not null")
+    )
+
+
 def link_replies(messages: DataFrame, text: str = "text", message_id: str = "message_id") -> DataFrame:
-    """(message_id, parent_id) of every message that quotes an earlier one.
+    """(message_id, parent_id) of every message that quotes an earlier one, in whole or in part.
 
     Ids order the messages in time.  A message that quotes several others answers the one it
     quotes most of; ties go to the later one.
     """
-    hashed = lambda passage: let(_normal(passage["body"]), lambda body: F.struct(
-        passage["level"].alias("level"), F.char_length(body).alias("size"), F.xxhash64(body).alias("h1"), F.xxhash64(F.lit(1), body).alias("h2"),
-    ))
-    runs = (
+    parts = (
         _passages(messages.select(F.col(message_id).alias("message_id"), F.col(text).alias("text")), "text")
         .where("message_id is not null")
         # explode would have Spark test the passages first, with a second copy of their parsing
-        .select("message_id", F.explode_outer(F.transform("passages", hashed)).alias("passage")).select("message_id", "passage.*")
-        .where("level < 2 and size > 0")
+        .select("message_id", F.explode_outer(_hashed(F.col("passages"))).alias("part")).select("message_id", "part.*")
+        .where("size > 0")
     )
-    writers = runs.where("level = 0").groupBy("h1", "h2").agg(F.min("message_id").alias("parent_id"))
-    quotes = runs.where("level = 1").join(writers, ["h1", "h2"]).where("parent_id < message_id")
+    best = F.max("kind").over(Window.partitionBy("message_id", "run"))
+    quotes = _last_writers(parts).withColumn("best", best).where("kind = best")
     sizes = quotes.groupBy("message_id", "parent_id").agg(F.sum("size").alias("size"))
     return sizes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("size", "parent_id")).alias("parent_id"))
 

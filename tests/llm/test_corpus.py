@@ -237,6 +237,16 @@ def test_quoted_messages_form_conversations(spark):
     assert quoted_threads.rebuild_conversations(got.select("message_id", "text").limit(0)).count() == 0
 
 
+def test_replies_between_quoted_parts(spark):
+    # Messages made up for this test.
+    rows = [
+        (1, "Shall we meet on Monday?\nWho brings the slides?\n\nThe room is booked."), (2, "Lunch is at noon."),
+        (3, "> Shall we meet on Monday?\nYes.\n> The room is booked.\nThank you."), (4, "> Who brings the slides?\nI do."), (5, "> thank you.\nWelcome"),
+    ]
+    got = quoted_threads.link_replies(spark.createDataFrame(rows, "message_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == {(3, 1), (4, 1), (5, 3)}
+
+
 def test_conversation_roots_of_long_and_wide_trees(spark):
     parent = {i: i - 1 for i in range(2, 80)} | {i: 200 for i in range(201, 230)} | {300: 40}
     messages = spark.createDataFrame([(i,) for i in (1, 200, 400, *parent)], "message_id long")
