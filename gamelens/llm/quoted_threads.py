@@ -2,8 +2,9 @@
 
 Quoted lines start with one ">" per level.  Every run of lines at one level is a passage; a
 message's own passages and its first-level quotes are hashed after white space, case and
-quote marks are removed: as a whole and line by line.  A quote points to the last earlier
-message that wrote the same passage, else its lines.  The replies found that way form trees, whose roots name the
+quote marks are removed: with the quote above them, alone, and line by line.  A quote points
+to the last earlier message that wrote the same passage below the same quote, else the same
+passage, else its lines.  The replies found that way form trees, whose roots name the
 conversations.
 
 Only DataFrame operations are used.  A passage that very many messages quote or write, such
@@ -19,7 +20,7 @@ from gamelens.llm.text import SPACES, let
 
 _MARKS = "^[ \\t]*(?:>[ \\t]?)*"
 #: What a hash covers; the higher one says more about who wrote a quote.
-_LINE, _PASSAGE = 0, 1
+_LINE, _PASSAGE, _IN_CONTEXT = 0, 1, 2
 
 
 def _passages(messages: DataFrame, text: str) -> DataFrame:
@@ -47,11 +48,13 @@ def _hashed(passages: Column) -> Column:
     """(run, writes, kind, size, h1, h2) of own passages and first-level quotes and of their lines."""
 
     def parts(passage: Column, i: Column) -> Column:
-        part = lambda kind, body: F.struct(
+        above = F.get(passages, i - 1)
+        context = F.when(above["level"] == passage["level"] + 1, _normal(above["body"])).otherwise("")
+        part = lambda kind, body, *more: F.struct(
             i.alias("run"), (passage["level"] == 0).alias("writes"), F.lit(kind).alias("kind"), F.char_length(body).alias("size"),
-            F.xxhash64(F.lit(kind), body).alias("h1"), F.xxhash64(body, F.lit(kind)).alias("h2"),
+            F.xxhash64(F.lit(kind), body, *more).alias("h1"), F.xxhash64(body, F.lit(kind), *more).alias("h2"),
         )
-        whole = let(_normal(passage["body"]), lambda body: F.array(part(_PASSAGE, body)))
+        whole = let(_normal(passage["body"]), lambda body: F.array(part(_IN_CONTEXT, body, context), part(_PASSAGE, body)))
         lines = F.transform(F.split(passage["body"], "\n"), lambda line: let(_normal(line), lambda body: part(_LINE, body)))
         return F.when(passage["level"] < 2, F.concat(whole, lines)).otherwise(F.array().cast("array<struct<run:int,writes:boolean,kind:int,size:int,h1:bigint,h2:bigint>>"))
 

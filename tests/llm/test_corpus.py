@@ -247,6 +247,15 @@ def test_replies_between_quoted_parts(spark):
     assert {tuple(r) for r in got.collect()} == {(3, 1), (4, 1), (5, 3)}
 
 
+def test_replies_to_repeated_texts(spark):
+    # Messages made up for this test: copies of one conversation, and one greeting below different quotes.
+    copies = [(10 * i + j, text) for i in range(1, 300) for j, text in enumerate(["Hello", "> Hello\nHi there", ">> Hello\n> Hi there\nBye"])]
+    others = [(5000, "One"), (5001, "Two"), (5002, "> One\nHello"), (5003, "> Two\nHello"), (5004, ">> One\n> Hello\nYes")]
+    got = quoted_threads.link_replies(spark.createDataFrame(copies + others, "message_id long, text string"))
+    want = {(i, i - 1) for i, _ in copies if i % 10} | {(5002, 5000), (5003, 5001), (5004, 5002)}
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_conversation_roots_of_long_and_wide_trees(spark):
     parent = {i: i - 1 for i in range(2, 80)} | {i: 200 for i in range(201, 230)} | {300: 40}
     messages = spark.createDataFrame([(i,) for i in (1, 200, 400, *parent)], "message_id long")
