@@ -6,9 +6,9 @@ n-gram reaches a fixed threshold, so long and short texts are held to the same s
 and the same document always gets the same answer.  Trusted counts are weighted so that
 every language has its share of the corpus, however the trusted documents are spread.
 
-Everything is built from Spark SQL functions.  No row leaves its task: the only shuffle
-is the partial aggregation of the bucket counts, whose size is the number of buckets and
-languages.
+Everything is built from Spark SQL functions.  While the trusted ids are few enough for
+Spark to broadcast, the only shuffle is the partial aggregation of the bucket counts, whose
+size is the number of buckets and languages.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from gamelens.llm.text import NOT_SPACE, SPACES, let, words
 
 #: Hash buckets of the two multinomials; also the size of the table sent to the tasks.
 BUCKETS = 16384
-#: Trusted documents used at most, the lowest by a hash of their id.
-TRUSTED_LIMIT = 20000
 #: N-grams added to the trusted counts of each language.
 SMOOTHING = 1000
 #: Parts of the trusted set; each is scored by the others to find what a clean document scores.
@@ -56,7 +54,7 @@ def _bucket(feature: Column, buckets: int) -> Column:
 
 def log_ratios(
     docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id", buckets: int = BUCKETS,
-    trusted_limit: int = TRUSTED_LIMIT, language: str = "lang",
+    language: str = "lang",
 ) -> list[float]:
     """Log of trusted over raw probability of every bucket.
 
@@ -68,16 +66,12 @@ def log_ratios(
     scores.  Each part of the set is therefore scored by the rest of it, and the ratios are moved
     by the mean of its language.
 
-    Raw counts cover every document.  ``trusted_ids`` holds the ids of trusted documents in
-    its ``doc_id`` column; at most ``trusted_limit`` of them are used, so the broadcast side
-    of the join is bounded.  Without trusted documents every ratio is 0.
+    The counts cover every document and every trusted one, whose ids ``trusted_ids`` holds in its
+    ``doc_id`` column.  Without trusted documents every ratio is 0.
     """
-    chosen = (
-        trusted_ids.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
-        .orderBy(F.xxhash64("_trusted"), "_trusted").limit(trusted_limit)
-    )
+    chosen = trusted_ids.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
     spoken = F.coalesce(F.col(language).cast("string"), F.lit("")) if language in docs.columns else F.lit("")
-    flagged = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), spoken.alias("language")).join(F.broadcast(chosen), F.col("_id") == F.col("_trusted"), "left")
+    flagged = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), spoken.alias("language")).join(chosen, F.col("_id") == F.col("_trusted"), "left")
     part = F.when(F.col("_trusted").isNotNull(), F.pmod(F.xxhash64("_trusted"), F.lit(PARTS)))
     counts = (
         flagged.select("language", part.alias("part"), F.explode_outer(let(_hashes(F.col("_text")), _features)).alias("feature"))
@@ -143,7 +137,7 @@ def text_statistics(text: Column, ratios: Column | None = None) -> Column:
 
 def quality_rules(
     docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id",
-    threshold: float = THRESHOLD, buckets: int = BUCKETS, trusted_limit: int = TRUSTED_LIMIT, language: str = "lang",
+    threshold: float = THRESHOLD, buckets: int = BUCKETS, language: str = "lang",
 ) -> DataFrame:
     """Adds the text statistics, base_failed, log_ratio and kept to every document.
 
@@ -152,7 +146,7 @@ def quality_rules(
     same answer; an empty table gives an empty table.  Columns of the input whose names clash
     with the added ones are replaced.
     """
-    table = ",".join(f"{x:.5g}" for x in log_ratios(docs, trusted_ids, text, doc_id, buckets, trusted_limit, language))
+    table = ",".join(f"{x:.5g}" for x in log_ratios(docs, trusted_ids, text, doc_id, buckets, language))
 
     def judged(s: Column) -> Column:
         failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"])

@@ -79,6 +79,12 @@ def test_quality_rules_keep_languages_with_few_trusted_texts(spark):
     assert {r.doc_id for r in rated.where("kept").collect()} == set(range(120))
 
 
+def test_every_trusted_text_counts(spark):
+    table = spark.range(30000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 50).alias("text"))
+    ratios = np.array(quality_rules.log_ratios(table, table.select("doc_id")))
+    assert np.ptp(ratios[ratios != 0]) < 1e-9
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_line_dedup(docs, empty, keep_first):
     key = lambda line: line.encode().strip(b" \t\n\x0b\f\r").lower()
