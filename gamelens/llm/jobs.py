@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, quality_model, quality_rules, simhash, token_files
+from gamelens.llm import byte_bpe, decontamination, html_text, language_id, line_dedup, odd_sketch, quality_model, quality_rules, simhash, token_files
 from gamelens.sources.tables import read_table
 from gamelens.workspace import checkpoint_root
 
@@ -46,6 +46,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of the documents that share four in five of their word shingles with another one, and which of them stays."""
+    return odd_sketch.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
     return decontamination.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
