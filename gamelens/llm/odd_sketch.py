@@ -29,7 +29,7 @@ BANDS, ROWS = 32, 4
 #: One-permutation MinHash samples that are folded into a sketch of as many bits.
 SAMPLES = BITS = 2048
 #: Leaders with which a set is compared in each band.
-LEADERS = 2
+LEADERS = 4
 #: Standard deviations by which a sketch may miss the similarity before a pair is dropped unchecked.
 DEVIATIONS = 5
 _BLOCK = 1 << 16
@@ -89,28 +89,33 @@ def _signed_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_key string, bands array<long>, sketch array<long>")
 
 
-def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+def _may_be_similar(a: str, b: str, similarity: float, deviations: float = DEVIATIONS) -> Column:
     """Whether the sketches of two sets allow the similarity.
 
     The sizes of the sets tell how many samples may differ at most; the bits in which the sketches
-    differ are compared with what so many samples would set, and DEVIATIONS more.
+    differ are compared with what so many samples would set, and some standard deviations more.
     """
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     load = sizes / F.lit((1 + similarity) * SAMPLES)  # shingles of both sets for each sample
     empty = F.exp(-load)
     differing = F.lit(SAMPLES * (1 - similarity)) * (2 * (1 - empty) - load * empty)
-    spread = F.sqrt(2 * differing * (1 - empty) + 2 * differing * differing / BITS)
-    most = F.lit(BITS / 2) * (1 - F.exp((differing + DEVIATIONS * spread) * F.lit(-2 / BITS))) + 3
-    words = [F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(BITS // 64)]
+    spread = F.sqrt(differing * (1 - empty) * (2 - empty) + 2 * differing * differing / BITS)
+    most = F.lit(BITS / 2) * (1 - F.exp((differing + deviations * spread) * F.lit(-2 / BITS))) + 2
+    words = [F.bit_count(F.col(f"{a}.sketch.w{i}").bitwiseXOR(F.col(f"{b}.sketch.w{i}"))) for i in range(BITS // 64)]
     return reduce(add, words) <= most
 
 
+def _words(sketch: str) -> Column:
+    """A sketch as a struct, whose fields Spark compares faster than array elements."""
+    return F.struct(*[F.get(sketch, F.lit(i)).alias(f"w{i}") for i in range(BITS // 64)])
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """The sets that share a band with another one, with the keys of these bands."""
     index = sets.select("node", F.explode("bands").alias("key"))
     shared = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     keys = index.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys"))  # BANDS at most
-    return sets.select("node", "first_id", "set_key", "n_shingles", "sketch").join(keys, "node")
+    return sets.select("node", "first_id", "set_key", "n_shingles", _words("sketch").alias("sketch")).join(keys, "node")
 
 
 def _leader_pairs(members: DataFrame, similarity: float) -> DataFrame:
@@ -120,7 +125,7 @@ def _leader_pairs(members: DataFrame, similarity: float) -> DataFrame:
         place = F.xxhash64("node", F.lit(order))
         first = members.groupBy("key").agg(F.min(F.struct(place.alias("place"), "node")).alias("first")).select("key", "first.*")
         leader = first.join(members.select("key", "node", "n_shingles", "sketch"), ["key", "node"])
-        similar = members.alias("a").join(leader.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & _may_be_similar("a", "b", similarity))
+        similar = members.alias("a").join(leader.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & _may_be_similar("a", "b", similarity, 0))
         pairs = similar.groupBy(F.col("a.node").alias("a")).agg(F.min(F.struct("b.place", "b.node"))["node"].alias("b"))
         found = pairs if found is None else found.unionAll(pairs)
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gamelens.llm import odd_sketch
 
@@ -62,4 +63,6 @@ def test_sketches_of_sets_at_the_limit_stay(spark):
             sides = [np.sort(x) for x in (hashes[: union * 9 // 10], np.concatenate((hashes[: union * 8 // 10], hashes[union * 9 // 10 :])))]
             rows.append(tuple((len(x), odd_sketch.odd_sketch(x).tolist()) for x in sides))
     side = "struct<n_shingles: long, sketch: array<long>>"
-    assert spark.createDataFrame(rows, f"a {side}, b {side}").where(~odd_sketch._may_be_similar("a", "b", 0.75)).count() == 0
+    pairs = spark.createDataFrame(rows, f"a {side}, b {side}")
+    pairs = pairs.withColumns({name: F.col(name).withField("sketch", odd_sketch._words(f"{name}.sketch")) for name in "ab"})
+    assert pairs.where(~odd_sketch._may_be_similar("a", "b", 0.75)).count() == 0
