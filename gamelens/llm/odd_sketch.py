@@ -160,13 +160,14 @@ def _confirmed(pairs: DataFrame, full_sets: DataFrame, percent: int) -> DataFram
 def _full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """node and hashes of the given sets, read from the text of a document that has each."""
 
-    @F.pandas_udf("binary")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text, shingle_words).tobytes() for text in texts], dtype=object)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, shingle_words).tobytes() for text in batch["text"].to_pylist()]
+            right = [xxhash.xxh3_128_hexdigest(x) == key for x, key in zip(sets, batch["set_key"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], ["node", "hashes"]).filter(pa.array(right, pa.bool_()))
 
-    named = members.select("node", "first_id", "set_key", (F.col("n_shingles") * 8).alias("size"))
-    read = docs.join(named, F.col("id").eqNullSafe(F.col("first_id"))).select("node", "size", hashes("text").alias("hashes"))
-    return read.where("octet_length(hashes) = size").select("node", "hashes").dropDuplicates(["node"]).checkpoint()
+    named = docs.join(members.select("node", "first_id", "set_key"), F.col("id").eqNullSafe(F.col("first_id")))
+    return named.select("node", "set_key", "text").mapInArrow(read, "node long, hashes binary").dropDuplicates(["node"]).checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
