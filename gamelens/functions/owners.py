@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 RANGE_PATTERN = r"\A([0-9]+)-([0-9]+)\z"
 
 
+def _size(digits: Column) -> Column:
+    """A whole number of any length as a value that sorts by size."""
+    plain = F.regexp_replace(digits, r"\A0+", "")
+    return F.struct(F.length(plain).alias("length"), plain.alias("digits"))
+
+
 def range_bounds(c) -> tuple[Column, Column]:
-    """(low, high) as longs; both null unless the text is exactly ``digits-digits``."""
+    """(low, high), which sort like the numbers; both null unless the text is exactly ``digits-digits``."""
     col = F.col(c) if isinstance(c, str) else c
     ok = col.rlike(RANGE_PATTERN)
-    low = F.when(ok, F.regexp_extract(col, RANGE_PATTERN, 1).try_cast("decimal(38,0)"))
-    high = F.when(ok, F.regexp_extract(col, RANGE_PATTERN, 2).try_cast("decimal(38,0)"))
+    low, high = (F.when(ok, _size(F.regexp_extract(col, RANGE_PATTERN, i))) for i in (1, 2))
     return low, high

@@ -25,6 +25,14 @@ def split_tokens(c, sep: str = LIST_SEPARATOR) -> Column:
     return F.split(_col(c), _literal_pattern(sep), -1)
 
 
+def trimmed_tokens(c, sep: str = LIST_SEPARATOR) -> Column:
+    """The distinct tokens of a list, lower-case and without surrounding spaces or empty ones.
+
+    ``'A; a;;B c '`` gives ``['a', 'b c']``; null stays null.
+    """
+    return F.array_distinct(F.array_remove(F.transform(split_tokens(F.lower(_col(c)), sep), lambda token: F.trim(token)), ""))
+
+
 def lower_tokens(c, sep: str = LIST_SEPARATOR) -> Column:
     """Lower-case, split, and drop empty tokens; nothing is trimmed.
 

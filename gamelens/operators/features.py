@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.functions.tokens import LIST_SEPARATOR, lower_tokens
+from gamelens.operators.numbering import number_rows
 
 
 def tokenize(df: DataFrame, col: str = "genres", out: str = "genre_tokens", sep: str = LIST_SEPARATOR) -> DataFrame:
@@ -29,13 +30,15 @@ def explode_tags(df: DataFrame, col: str, out: str) -> DataFrame:
 def frequency_index(df: DataFrame, col: str, index_col: str, freq_col: str = "frequency") -> DataFrame:
     """``col, frequency, index``: 0.0 for the most frequent value, ties by value.
 
-    The same numbering as ``StringIndexer(stringOrderType="frequencyDesc")``.  The
-    ranking window runs over the aggregated distinct values only (one row per
-    category), never over the table's rows.
+    The same numbering as ``StringIndexer(stringOrderType="frequencyDesc")``.  The values
+    are numbered range by range, so very many of them are no load on a single task.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(freq_col))
-    rank = Window.orderBy(F.desc(freq_col), F.asc(col))
-    return counts.withColumn(index_col, (F.row_number().over(rank) - 1).cast("double"))
+    ranked = number_rows(_frequencies(df, col, freq_col), F.desc(freq_col), F.asc(col), name=index_col)
+    return ranked.withColumn(index_col, F.col(index_col).cast("double"))
+
+
+def _frequencies(df: DataFrame, col: str, freq_col: str) -> DataFrame:
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(freq_col))
 
 
 def indexer(col: str, out: str, handle_invalid: str = "error") -> StringIndexer:
@@ -98,8 +101,7 @@ def ranked_labels(df: DataFrame, col: str) -> list[str]:
     One aggregation; only the category list (one entry per distinct value) reaches the
     driver, as with any fitted indexer.
     """
-    ranked = frequency_index(df, col, "_rank")
-    return [r[col] for r in ranked.orderBy("_rank").select(col).collect()]
+    return [r[col] for r in _frequencies(df, col, "_n").orderBy(F.desc("_n"), F.asc(col)).collect()]
 
 
 def fit_one_hot(df: DataFrame, col: str, index_col: str, vec_col: str, handle_invalid: str = "error") -> FittedOneHot:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamelens.operators.snapshots import latest_per_key
 from gamelens.schema import LISTING_COLUMNS, LISTINGS_SCHEMA
 from gamelens.sources import csv_lines as L
 from gamelens.sources.csv import read_catalog_csv, stringify, write_csv
 from gamelens.sources.tables import read_csv_lines, read_listings
+from gamelens.sources.versions import VersionedTable
 from gamelens.workspace import job_folder
 
 
@@ -31,6 +33,42 @@ def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(read_csv_lines(spark, data_dir), job_folder(spark, "catalog_csv_ingest", data_dir))
 
 
+def updated_catalog(listings: DataFrame, records: DataFrame) -> DataFrame:
+    """The listings with every game that ``records`` holds replaced by its record, and new games added.
+
+    ``records`` has one row per non-null appid.
+    """
+    kept = listings.select(*LISTING_COLUMNS).join(records.select("appid"), "appid", "left_anti")
+    return kept.select(*LISTING_COLUMNS).unionByName(records.select(*LISTING_COLUMNS))
+
+
+def load_export(catalog: VersionedTable, lines: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Bring a stored catalogue up to date with the lines of a CSV export; return it.
+
+    Of several records of a game, the one latest in the export counts.  Malformed lines and
+    records without an appid are written to ``quarantine_dir``.  Readers see the old catalogue
+    until the new one is complete, and loading an export again changes nothing.
+    """
+    classified = L.classify(lines).persist()
+    try:
+        records = L.typed_records(classified, keep=("file_name", "line_no", "line"))
+        without_id = records.where("appid is null").select("file_name", "line_no", "line")
+        L.quarantine(classified).unionByName(without_id).write.mode("overwrite").parquet(quarantine_dir)
+        latest = latest_per_key(records, "appid", ["file_name", "line_no"], LISTING_COLUMNS)
+        catalog.replace(updated_catalog(catalog.read(), latest))
+    finally:
+        classified.unpersist()
+    return catalog.read()
+
+
+def catalog_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue after loading the CSV export: its games replaced or added, all others kept."""
+    folder = job_folder(spark, "catalog_export_upsert", data_dir)
+    catalog = VersionedTable(spark, f"{folder}/catalog")
+    catalog.replace(read_listings(spark, data_dir).select(*LISTING_COLUMNS))
+    return load_export(catalog, read_csv_lines(spark, data_dir), f"{folder}/quarantine")
+
+
 def csv_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines, valid records, quarantined lines and blank lines."""
     return L.reject_counts(L.classify(read_csv_lines(spark, data_dir)))
@@ -103,6 +141,16 @@ SELECT {_typed_select()} FROM c WHERE kind = 'valid'
 """
 
 
+CATALOG_EXPORT_UPSERT_SQL = f"""
+{_CLASSIFIED_SQL},
+r AS (SELECT {_typed_select()}, row_number() OVER (PARTITION BY uq[1]::BIGINT ORDER BY file_name DESC, line_no DESC) AS place
+      FROM c WHERE kind = 'valid' AND uq[1] IS NOT NULL AND NOT qe[1])
+SELECT {", ".join(LISTING_COLUMNS)} FROM listings WHERE appid IS NULL OR appid NOT IN (SELECT appid FROM r)
+UNION ALL
+SELECT {", ".join(LISTING_COLUMNS)} FROM r WHERE place = 1
+"""
+
+
 def export_catalog(listings: DataFrame, out_dir: str) -> DataFrame:
     """Write the listings as a headered CSV folder and read it back with the same types."""
     write_csv(listings, out_dir)

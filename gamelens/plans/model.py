@@ -13,9 +13,11 @@ Jobs that fit and then evaluate cache the examples once: the feature statistics
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StringIndexerModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,15 @@ from gamelens.operators import cleaning as C
 from gamelens.operators import features as FE
 from gamelens.operators import measures as M
 from gamelens.operators import model as MO
+from gamelens.plans.features import genre_rows
 from gamelens.schema import LISTING_COLUMNS
 from gamelens.sources.tables import read_listings
+from gamelens.workspace import job_folder
 
 FEATURES = "features"
 REG = 0.3
+#: At the strength above nearly all games score alike.
+SCORING_REG = 0.01
 L1_RATIO = 0.8
 MAX_ITER = 10
 
@@ -42,6 +48,11 @@ def examples_from(listings: DataFrame) -> DataFrame:
     return rows.select("appid", "name", "genre", "price", "achievements", "label", "side")
 
 
+def split_by_row(ex: DataFrame) -> DataFrame:
+    """Examples with a side drawn for every distinct one, whatever game it belongs to."""
+    return ex.withColumn("side", MO.split_side(F.to_json(F.struct(*[c for c in ex.columns if c != "side"]))))
+
+
 class FittedFeatures:
     """Fitted genre encoder, assembler and scaler; ``transform`` adds ``features``."""
 
@@ -176,6 +187,38 @@ def logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.predict(model, test).select("appid", "genre", "label", "probability", "prediction")
 
 
+def example_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each example's side when examples, not games, are split: the games of the test share are then partly known."""
+    return split_by_row(examples_from(read_listings(spark, data_dir))).select("appid", "genre", "label", "side")
+
+
+def scoring_pipeline(features: FittedFeatures, model) -> PipelineModel:
+    """The whole model, genre coding and scaling included, as one that can be saved.
+
+    A genre that the fit did not know is coded like the last known one, with all slots 0.
+    """
+    one_hot = features.one_hot
+    last = one_hot.num_values - 1
+    index = StringIndexerModel.from_labels(one_hot.labels, inputCol="genre", outputCol="genre_number", handleInvalid="keep")
+    known = SQLTransformer(statement=f"SELECT *, least(genre_number, {last}D) AS {one_hot.index_col} FROM __THIS__")
+    return PipelineModel([index, known, one_hot.encoder_model, features.assembler, features.scaler_model, model])
+
+
+def catalog_popularity_scores(spark: SparkSession, data_dir: str, reg: float = SCORING_REG) -> DataFrame:
+    """Every listing with a price and achievements, scored for each of its genres by a saved model."""
+    listings = read_listings(spark, data_dir)
+    ex = examples_from(listings).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{job_folder(spark, 'catalog_popularity_scores', data_dir)}/{uuid.uuid4().hex}"
+    try:
+        features, model, _ = _fit(ex, reg)
+        scoring_pipeline(features, model).save(path)
+    finally:
+        ex.unpersist()
+    rows = genre_rows(listings.where("achievements is not null and price is not null and not isnan(price)"), keep=("appid", "price", "achievements"))
+    scored = MO.predict(PipelineModel.load(path), rows)
+    return scored.select("appid", "genre", "price", "achievements", "probability", "prediction")
+
+
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the commoner label among all examples."""
     return MO.majority_rate(examples_from(read_listings(spark, data_dir)))
@@ -236,7 +279,7 @@ def popularity_model(spark: SparkSession, data_dir: str, split_by: str = "game")
         raise ValueError(f"split_by must be 'game' or 'row', not {split_by!r}")
     ex = examples_from(read_listings(spark, data_dir))
     if split_by == "row":
-        ex = ex.withColumn("side", MO.split_side(F.to_json(F.struct(*[c for c in ex.columns if c != "side"]))))
+        ex = split_by_row(ex)
     ex = ex.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = ex.count()

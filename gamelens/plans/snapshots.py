@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gamelens.operators import snapshots as S
 from gamelens.operators.sequences import runs_in_order
+from gamelens.plans.features import genre_rows
 from gamelens.sources.tables import read_listings, read_snapshots
 from gamelens.workspace import job_folder
 
@@ -112,6 +113,50 @@ FROM g
 """
 
 
+def genre_rating_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres by the positive ratings their games gained between their first and last crawl."""
+    crawls = read_snapshots(spark, data_dir).where("appid is not null and positive_ratings is not null")
+    order = F.struct("crawled_at", "snapshot_id")
+    growth = F.max_by("positive_ratings", order) - F.min_by("positive_ratings", order)
+    games = crawls.groupBy("appid").agg(growth.alias("growth"))
+    genres = genre_rows(read_listings(spark, data_dir), keep=("appid",)).distinct()
+    by_genre = genres.join(games, "appid").groupBy("genre").agg(F.count("*").alias("games"), F.sum("growth").alias("growth"))
+    return by_genre.orderBy(F.desc("growth"), "genre")
+
+
+GENRE_RATING_GROWTH_SQL = """
+WITH games AS (
+  SELECT appid, arg_max(positive_ratings, (crawled_at, snapshot_id)) - arg_min(positive_ratings, (crawled_at, snapshot_id)) AS growth
+  FROM listing_snapshots WHERE appid IS NOT NULL AND positive_ratings IS NOT NULL GROUP BY appid),
+genres AS (
+  SELECT DISTINCT appid, t.genre FROM listings, unnest(list_filter(string_split(lower(genres), ';'), lambda x: x <> '')) AS t(genre))
+SELECT genre, count(*) AS games, CAST(sum(growth) AS BIGINT) AS growth
+FROM genres JOIN games USING (appid) GROUP BY genre ORDER BY growth DESC, genre
+"""
+
+
+def crawl_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that only the catalogue or only the crawl feed knows."""
+    listed = read_listings(spark, data_dir).where("appid is not null").select("appid", F.lit(True).alias("listed")).distinct()
+    crawled = read_snapshots(spark, data_dir).where("appid is not null").groupBy("appid").agg(
+        F.count_distinct("snapshot_id").alias("crawls"), F.max("crawled_at").alias("last_crawled_at")
+    )
+    both = listed.join(crawled, "appid", "full").where("listed is null or crawls is null")
+    missing_from = F.when(F.col("listed"), "feed").otherwise("catalogue")
+    return both.select("appid", missing_from.alias("missing_from"), F.coalesce("crawls", F.lit(0)).alias("crawls"), "last_crawled_at")
+
+
+CRAWL_COVERAGE_GAPS_SQL = """
+WITH crawled AS (
+  SELECT appid, count(DISTINCT snapshot_id) AS crawls, max(crawled_at) AS last_crawled_at
+  FROM listing_snapshots WHERE appid IS NOT NULL GROUP BY appid),
+listed AS (SELECT DISTINCT appid FROM listings WHERE appid IS NOT NULL)
+SELECT appid, 'feed' AS missing_from, 0 AS crawls, NULL AS last_crawled_at FROM listed WHERE appid NOT IN (SELECT appid FROM crawled)
+UNION ALL
+SELECT appid, 'catalogue', crawls, last_crawled_at FROM crawled WHERE appid NOT IN (SELECT appid FROM listed)
+"""
+
+
 def daily_rating_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing and UTC day: first and last positive count and the growth between."""
     snaps = read_snapshots(spark, data_dir).where(

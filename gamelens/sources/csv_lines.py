@@ -70,9 +70,9 @@ def classify(lines: DataFrame, schema: T.StructType = LISTINGS_SCHEMA) -> DataFr
     return with_fields.withColumn("kind", kind)
 
 
-def typed_records(classified: DataFrame, schema: T.StructType = LISTINGS_SCHEMA) -> DataFrame:
-    """The valid records as typed rows: text kept exactly, quoted empty text as ''."""
-    out = []
+def typed_records(classified: DataFrame, schema: T.StructType = LISTINGS_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The valid records as typed rows, after the columns to ``keep``: text kept exactly, quoted empty text as ''."""
+    out = [F.col(c) for c in keep]
     for f in schema.fields:
         raw = F.col(f"fields.`{f.name}`")
         if isinstance(f.dataType, T.StringType):

@@ -6,15 +6,19 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from gamelens.plans import csv as P
 from gamelens.sources import csv_lines as L
 from gamelens.sources.csv import read_catalog_csv, write_csv
+from gamelens.sources.tables import read_csv_lines, read_listings
+from gamelens.sources.versions import VersionedTable
 from tests.conftest import assert_same_rows
 
 CASES = [
     (P.csv_reject_counts, P.CSV_REJECT_COUNTS_SQL),
     (P.catalog_csv_ingest, P.CATALOG_CSV_INGEST_SQL),
+    (P.catalog_export_upsert, P.CATALOG_EXPORT_UPSERT_SQL),
     (P.catalog_csv_export, P.CATALOG_CSV_EXPORT_SQL),
     (P.stringify_columns, P.STRINGIFY_COLUMNS_SQL),
 ]
@@ -100,3 +104,28 @@ def test_line_breaks_and_empty_texts_survive_an_export(spark, tmp_path):
     rows = [("a\nb", "x"), ("c\r\nd", ""), ("", None), (None, "y\r")]
     back = export_catalog(spark.createDataFrame(rows, "name string, developer string"), str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_loading_an_export_again_changes_nothing(spark, small_dir, tmp_path):
+    catalog = VersionedTable(spark, f"{tmp_path}/catalog")
+    catalog.replace(read_listings(spark, small_dir))
+    once = P.load_export(catalog, read_csv_lines(spark, small_dir), f"{tmp_path}/quarantine")
+    twice = P.load_export(catalog, read_csv_lines(spark, small_dir), f"{tmp_path}/quarantine")
+    assert once.exceptAll(twice).count() == twice.exceptAll(once).count() == 0
+    assert once.inputFiles() != twice.inputFiles()
+    lines = L.classify(read_csv_lines(spark, small_dir))
+    loaded = L.typed_records(lines).where("appid is not null").count()
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine").count()
+    assert loaded + set_aside == lines.where("kind in ('valid', 'quarantined')").count()
+
+
+def test_a_version_that_fails_half_way_leaves_the_old_one(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    with pytest.raises(ValueError):
+        table.read()
+    table.replace(spark.range(5))
+    with pytest.raises(Exception, match="broken"):
+        table.replace(table.read().select(F.when(F.col("id") > 2, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4]
+    table.replace(table.read().where("id < 2"))
+    assert sorted(r.id for r in table.read().collect()) == [0, 1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,38 @@ def test_unseen_genre_gets_an_all_zero_encoding(spark):
     got = {r.genre: list(r.v) for r in features.transform(test).select("genre", P.FE.as_array("genre_vec").alias("v")).collect()}
     assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "c": [0.0, 0.0]}
     assert features.slot_names() == ["a", "b", "price", "achievements"]
+
+
+def test_saved_model_scores_every_priced_listing(spark, mid_dir):
+    listings = read_listings(spark, mid_dir).where("achievements is not null and price is not null and not isnan(price)")
+    scores = P.catalog_popularity_scores(spark, mid_dir, reg=0.0001).persist()
+    assert scores.count() == P.genre_rows(listings).count()
+    assert scores.where("probability < 0 or probability > 1 or prediction != if(probability > 0.5, 1, 0)").count() == 0
+    assert scores.exceptAll(P.catalog_popularity_scores(spark, mid_dir, reg=0.0001)).count() == 0
+    # Log-odds are linear in price and achievements, with the same slopes in every genre.
+    rows = scores.select("genre", "price", "achievements", "probability").distinct().toPandas()
+    genre = np.eye(rows.genre.nunique())[rows.genre.astype("category").cat.codes]
+    terms = np.column_stack([genre, rows.price, rows.achievements])
+    odds = np.log(rows.probability / (1 - rows.probability)).to_numpy()
+    assert np.ptp(odds) > 0.01
+    assert np.allclose(terms @ np.linalg.lstsq(terms, odds, rcond=None)[0], odds, atol=1e-6)
+
+
+def test_a_genre_unknown_to_the_saved_model_has_no_slot(spark, tmp_path):
+    # Made-up examples: games of genre a are popular, those of b and c are not.
+    rows = [(g, float(i % 7), float(i % 5), int(g == "a"), "train") for i in range(60) for g in "aabbbc"]
+    examples = spark.createDataFrame(rows, "genre string, price double, achievements double, label int, side string")
+    features, model, _ = P._fit(examples, 0.01)
+    P.scoring_pipeline(features, model).save(f"{tmp_path}/model")
+    scored = P.PipelineModel.load(f"{tmp_path}/model").transform(examples.limit(1).select(F.explode(F.array(*map(F.lit, "abcx"))).alias("genre"), F.lit(1.0).alias("price"), F.lit(1.0).alias("achievements")))
+    slots = {r.genre: r.v for r in scored.select("genre", P.FE.as_array("genre_vec").alias("v")).collect()}
+    assert slots == {"b": [1.0, 0.0], "a": [0.0, 1.0], "c": [0.0, 0.0], "x": [0.0, 0.0]}
+
+
+def test_row_split_draws_examples_and_not_games(spark, mid_dir):
+    sides = P.example_row_split(spark, mid_dir)
+    assert sides.exceptAll(P.example_row_split(spark, mid_dir).repartition(3)).count() == 0
+    share = sides.agg(F.avg((F.col("side") == "train").cast("int"))).first()[0]
+    assert abs(share - 0.8) < 0.02
+    games = sides.groupBy("appid").agg(F.count_distinct("genre").alias("genres"), F.count("*").alias("n"), F.count_distinct("side").alias("sides"))
+    assert abs(games.where("genres = 2 and n = 2").agg(F.avg(F.col("sides") - 1)).first()[0] - 0.32) < 0.05

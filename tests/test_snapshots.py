@@ -22,6 +22,8 @@ CASES = [
     (P.owners_band_changes, P.OWNERS_BAND_CHANGES_SQL),
     (P.price_history_by_listing, P.PRICE_HISTORY_BY_LISTING_SQL),
     (P.daily_rating_growth, P.DAILY_RATING_GROWTH_SQL),
+    (P.genre_rating_growth, P.GENRE_RATING_GROWTH_SQL),
+    (P.crawl_coverage_gaps, P.CRAWL_COVERAGE_GAPS_SQL),
     (P.catalog_refresh_merge, P.CATALOG_REFRESH_MERGE_SQL),
     (P.duplicate_listings, P.DUPLICATE_LISTINGS_SQL),
     (P.refreshed_report_suite, P.REFRESHED_REPORT_SUITE_SQL),
