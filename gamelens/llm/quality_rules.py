@@ -6,9 +6,9 @@ n-gram reaches a fixed threshold, so long and short texts are held to the same s
 and the same document always gets the same answer.  Trusted counts are weighted so that
 every language has its share of the corpus, however the trusted documents are spread.
 
-Everything is built from Spark SQL functions.  While the trusted ids are few enough for
-Spark to broadcast, the only shuffle is the partial aggregation of the bucket counts, whose
-size is the number of buckets and languages.
+Everything is built from Spark SQL functions.  The trusted ids are bounded and sent to every
+task, so the only shuffle is the partial aggregation of the bucket counts, whose size is the
+number of buckets and languages.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from gamelens.llm.text import NOT_SPACE, SPACES, let, words
 
 #: Hash buckets of the two multinomials; also the size of the table sent to the tasks.
 BUCKETS = 16384
+#: Trusted documents that are counted at most, chosen by a hash of their id.
+TRUSTED = 200_000
 #: N-grams added to the trusted counts of each language.
 SMOOTHING = 1000
 #: Parts of the trusted set; each is scored by the others to find what a clean document scores.
@@ -54,7 +56,7 @@ def _bucket(feature: Column, buckets: int) -> Column:
 
 def log_ratios(
     docs: DataFrame, trusted_ids: DataFrame, text: str = "text", doc_id: str = "doc_id", buckets: int = BUCKETS,
-    language: str = "lang",
+    language: str = "lang", trusted: int = TRUSTED,
 ) -> list[float]:
     """Log of trusted over raw probability of every bucket.
 
@@ -66,10 +68,11 @@ def log_ratios(
     scores.  Each part of the set is therefore scored by the rest of it, and the ratios are moved
     by the mean of its language.
 
-    The counts cover every document and every trusted one, whose ids ``trusted_ids`` holds in its
-    ``doc_id`` column.  Without trusted documents every ratio is 0.
+    The raw counts cover every document; the trusted ones cover those whose ids ``trusted_ids``
+    holds in its ``doc_id`` column, or ``trusted`` of them if there are more.  Without trusted documents every ratio is 0.
     """
     chosen = trusted_ids.select(F.col(doc_id).alias("_trusted")).where("_trusted is not null").distinct()
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("_trusted"), "_trusted").limit(trusted))
     spoken = F.coalesce(F.col(language).cast("string"), F.lit("")) if language in docs.columns else F.lit("")
     flagged = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), spoken.alias("language")).join(chosen, F.col("_id") == F.col("_trusted"), "left")
     part = F.when(F.col("_trusted").isNotNull(), F.pmod(F.xxhash64("_trusted"), F.lit(PARTS)))
@@ -92,9 +95,9 @@ def log_ratios(
         share = (trusted + SMOOTHING * raw / size) / (of_language(trusted)[spoken_in] + SMOOTHING)
         return np.log(np.where(of_bucket(raw) > 0, of_bucket(share * size) / total, 1))
 
-    trusted = sum(parts)
-    clean = sum(of_language(x * ratios(trusted - x)[bucket]) for x in parts) / np.maximum(of_language(trusted), 1)
-    return (ratios(trusted) - of_bucket(clean[spoken_in] * raw) / total).tolist()
+    whole = sum(parts)
+    clean = sum(of_language(x * ratios(whole - x)[bucket]) for x in parts) / np.maximum(of_language(whole), 1)
+    return (ratios(whole) - of_bucket(clean[spoken_in] * raw) / total).tolist()
 
 
 def _repeated_words(windows: Column) -> Column:
