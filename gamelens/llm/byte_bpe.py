@@ -22,13 +22,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gamelens.llm.run_cache import TEXTS, RunCache
+from gamelens.llm.run_cache import RunCache
 
 #: How a text is cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
+#: Texts that are encoded together, and runs that a worker remembers: they bound its memory.
+TEXTS, REMEMBERED = 250, 60_000
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: Runs that the split pattern never matches across, so each can be encoded by itself.
 _RUNS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
@@ -124,7 +126,7 @@ class Encoder(RunCache):
 
     def __init__(self, merges: Merges, pattern: str = SPLIT_PATTERN) -> None:
         self.merges, self.pattern = merges, regex.compile(pattern)
-        super().__init__(_RUNS.findall, self._replay)
+        super().__init__(_RUNS.findall, self._replay, REMEMBERED)
 
     def _replay(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [self.pattern.findall(run) for run in runs]
