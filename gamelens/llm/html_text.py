@@ -32,6 +32,8 @@ SIDE_WORDS = re.compile(
     r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|widget|toolbar|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Sections such as ``<![if IE]>``, which browsers pass over as comments.
+_SECTIONS = re.compile(r"<!\[[^>]*>")
 #: Width of the Gaussian in lines, and the share of the smoothed ratios' deviation that content reaches.
 SMOOTHING, THRESHOLD = 1.0, 0.5
 
@@ -106,7 +108,7 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty for null, empty and unreadable pages."""
-    page = html or ""
+    page = _SECTIONS.sub(" ", html or "")
     cut = page.rfind("<")
     if cut >= 0 and re.match(r"</?[A-Za-z!?]", page[cut : cut + 3]) and ">" not in page[cut:]:
         page = page[:cut]  # a page may end inside a tag

@@ -146,7 +146,7 @@ class _Scorer:
         if len(self.known) > len(self.scores):
             self.scores = np.concatenate((self.scores, self._score(list(self.known)[len(self.scores) :])))
         for words, place in zip(split, places):
-            if not any(map(str.isalpha, words)):
+            if not any(letter.isalpha() for word in words for letter in word):
                 yield UNKNOWN, 0.0
                 continue
             total = self.scores[place].sum(axis=0)

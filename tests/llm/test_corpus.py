@@ -273,3 +273,18 @@ def test_conversation_roots_of_long_and_wide_trees(spark):
     got = quoted_threads.conversation_roots(messages, replies).collect()
     assert {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in got} == {i: (parent.get(i), *climb(i)) for i in (1, 200, 400, *parent)}
     assert len(got) == len(parent) + 3
+
+
+def test_unknown_sections_of_a_page_are_passed_over():
+    text = "A long enough line of the article, with words in it."
+    assert html_text.main_text(f"<article><![foo[ x ]]><p>{text}</p><![if IE]><p>{text}</p><![endif]></article>") == f"{text} {text}"
+
+
+def test_one_letter_makes_a_language(spark):
+    # Made-up texts of two made-up languages.
+    vocabulary = language_id.read_vocabulary(path("piece_bpe_32k.model"))
+    rows = [(i, "sun and moon" if i % 2 else "sol et luna", "aa" if i % 2 else "bb") for i in range(40)]
+    languages, probability = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary)
+    texts = spark.createDataFrame([("m²",), ("12 ²",), (None,)], "text string")
+    found = [r[0] for r in texts.select(language_id.identify(F.col("text"), vocabulary, languages, probability).getField("lang")).collect()]
+    assert found[0] in ("aa", "bb") and found[1:] == ["und", "und"]
