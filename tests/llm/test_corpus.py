@@ -275,6 +275,52 @@ def test_conversation_roots_of_long_and_wide_trees(spark):
     assert len(got) == len(parent) + 3
 
 
+LINE = "A paragraph of the article with a good number of words in it, as usual."
+LINKS = "".join(f"<li><a href=x>{word}</a>" for word in WORDS[:5])
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>@<p>@</article></div>", "@ @"),
+    ("<article class='post no-sidebar'><p>@<p>Yes.</article>", "@ Yes."),
+    ("<form><nav><a>Home</a></nav><article><p>@</article></form>", "@"),
+    ("<form><ul>LINKS</ul><div><p>@<p>@</div><input></form>", "@ @"),
+    ("<article><p class=share>Share this<p>@</article>", "@"),
+    ("<ul><li class=related>Other<li>More</ul><article><p>@</article>", "@"),
+    ("<article><div class=article-header><h1>Title</h1></div><p>@</article>", "Title @"),
+    ("<article><header><h1>Title</h1></header><p>@</article>", "Title @"),
+    ("<title>T<body><p>@", "@"),
+    ("<article><div><p>@</div></div></section><p>@</article>", "@ @"),
+    ("<article><table><tr><td>@<td>@<tr><td>Sum</table></article>", "@ @ Sum"),
+    # Pages without articles: only the ratios tell the content.
+    ("<div><a>Home</a></div><div id=x><h1>Title</h1><p>@<p>Yes.<p>@</div><div>(c) 2020</div>", "Title @ Yes. @"),
+    ("<div><ul>LINKS</ul></div><h1>Title</h1><div><p>@<p>@</div><div><ul>LINKS</ul></div>", "Title @ @"),
+    ("<div><p>@<ul>LINKS</ul><p>@</div>", "@ @"),
+    ("<div><p>@</div><div class=comments><article class=comment><p>@<p>@<p>@</article></div>", "@"),
+])
+def test_content_of_a_page(page, text):
+    fill = lambda x: x.replace("@", LINE).replace("LINKS", LINKS)
+    assert html_text.main_text(fill(page)) == fill(text)
+
+
+def test_ratios_choose_the_content(monkeypatch):
+    page = f"<div><ul>{LINKS}</ul></div><div><p>{LINE}<p>{LINE}</div><div>(c) 2020</div>"
+    assert html_text.main_text(page) == f"{LINE} {LINE}"
+    monkeypatch.setattr(html_text, "content_lines", lambda ratios: [True] * len(ratios))
+    assert html_text.main_text(page) != f"{LINE} {LINE}"
+
+
+def test_pages_of_any_size_and_shape(spark):
+    rng = random.Random(13)
+    signs = ["<p>", "</p>", "<div class=ad>", "</div>", "<li>", "<ul>", "</ul>", "<b>", "</b>", "<article>", "</article>", "<![x[", "]]>", "<!--", "-->", "&amp", "a b", "<", "<td", ">", "<title>", "</table>"]
+    pages = [None, "", " "] + ["".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(500)]
+    pages += ["<div>" * 20000 + LINE, "<b>" * 20000 + "</p>" * 20000, "<article>" + f"<p>{LINE}" * 20001]
+    table = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "page_id long, html string")
+    got = {r.page_id: r.text for r in table.select("page_id", html_text.extract(F.col("html")).alias("text")).collect()}
+    assert got == {i: html_text.main_text(page) for i, page in enumerate(pages)}
+    assert [got[0], got[1], got[2]] == ["", "", ""] and got[len(pages) - 1] == " ".join([LINE] * 20001)
+    assert table.limit(0).select(html_text.extract(F.col("html"))).count() == 0
+
+
 def test_unknown_sections_of_a_page_are_passed_over():
     text = "A long enough line of the article, with words in it."
     assert html_text.main_text(f"<article><![foo[ x ]]><p>{text}</p><![if IE]><p>{text}</p><![endif]></article>") == f"{text} {text}"
