@@ -6,7 +6,9 @@ into partitions, each with a threshold of its own, such that two fingerprints wi
 distance differ by no more than the threshold in at least one partition.  Partitions hold
 correlated bits; the thresholds minimise the expected work, which follows from how often
 each bit is set over all fingerprints.  Candidates that share a probed value are verified
-bit by bit inside the join, so only true links leave it.
+bit by bit inside the join, so only true links leave it.  For groups, fingerprints first
+gather around the smallest one that shares a value with them, and only links between
+different gatherings leave the join, so a dense cluster doesn't give all its pairs.
 """
 
 from __future__ import annotations
@@ -135,11 +137,8 @@ def _signed(bits: tuple[int, ...] | list[int]) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def fingerprint_links(distinct: DataFrame, distance: int, column: str = "fingerprint") -> DataFrame:
-    """Links (a, b), a < b, of all different fingerprints within ``distance`` bits.
-
-    ``distinct`` holds each fingerprint once and is read several times.
-    """
+def _probe_keys(distinct: DataFrame, distance: int, column: str) -> tuple[Column, Column]:
+    """The keys (part, value) under which a fingerprint is found, and those it looks up."""
     def key(part: int, value: Column) -> Column:
         return F.struct(F.lit(part).alias("part"), value.alias("value"))
 
@@ -149,10 +148,45 @@ def fingerprint_links(distinct: DataFrame, distance: int, column: str = "fingerp
         masks = ",".join(str(_signed(m)) for size in range(threshold + 1) for m in combinations(bits, size))
         index.append(key(k, part))
         probes.append(F.transform(F.split(F.lit(masks), ",").cast("array<long>"), lambda mask: key(k, part.bitwiseXOR(mask))))
-    left = distinct.select(F.col(column).alias("a"), F.explode(F.concat(*probes)).alias("key")).select("a", "key.*")
-    right = distinct.select(F.col(column).alias("b"), F.explode(F.array(*index)).alias("key")).select("b", "key.*")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    return left.join(right, ["part", "value"]).where(near).select("a", "b").distinct()
+    return F.array(*index), F.concat(*probes)
+
+
+def _within(distance: int, a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
+
+
+def _near_pairs(distinct: DataFrame, distance: int, column: str, index: Column, probes: Column, more: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs (a, b), a < b, within ``distance`` bits, repeated for every key they share; ``more`` columns get the suffixes _a and _b."""
+    side = lambda name, keys: distinct.select(
+        F.col(column).alias(name), *[F.col(c).alias(f"{c}_{name}") for c in more], F.explode(keys).alias("key"),
+    ).select("*", "key.*").drop("key")
+    return side("a", probes).join(side("b", index), ["part", "value"]).where((F.col("a") < F.col("b")) & _within(distance, "a", "b"))
+
+
+def fingerprint_links(distinct: DataFrame, distance: int, column: str = "fingerprint") -> DataFrame:
+    """Links (a, b), a < b, of all different fingerprints within ``distance`` bits.
+
+    ``distinct`` holds each fingerprint once and is read several times.
+    """
+    return _near_pairs(distinct, distance, column, *_probe_keys(distinct, distance, column)).select("a", "b").distinct()
+
+
+def group_links(distinct: DataFrame, distance: int, column: str = "fingerprint") -> DataFrame:
+    """Links (a, b) that join the same fingerprints as ``fingerprint_links``, but far fewer in dense clusters.
+
+    Each fingerprint is tied to its centre: the smallest fingerprint within ``distance`` that
+    comes first under one of its keys.  Close fingerprints with different centres tie those.
+    """
+    index, probes = _probe_keys(distinct, distance, column)
+    keyed = distinct.select(F.col(column).alias("a"), F.explode(index).alias("key"))
+    first = keyed.groupBy("key").agg(F.min("a").alias("first"))
+    centre = F.min(F.when(_within(distance, "a", "first"), F.col("first")).otherwise(F.col("a")))
+    gathered = keyed.join(first, "key").groupBy("a").agg(centre.alias("centre")).withColumnRenamed("a", column).checkpoint()
+    between = (
+        _near_pairs(gathered, distance, column, index, probes, ("centre",)).where("centre_a != centre_b")
+        .select(F.least("centre_a", "centre_b").alias("a"), F.greatest("centre_a", "centre_b").alias("b")).distinct()
+    )
+    return gathered.select(F.col("centre").alias("a"), F.col(column).alias("b")).where("a != b").unionAll(between)
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -165,7 +199,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4, t
     """
     prints = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    nodes = components(fingerprint_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
+    nodes = components(group_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     members = distinct.join(nodes, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     first = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = members.join(first, "component").select("fingerprint", "component_id").checkpoint()
