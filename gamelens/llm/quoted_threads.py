@@ -4,7 +4,8 @@ Quoted lines start with one ">" per level.  Every run of lines at one level is a
 message's own passages and its first-level quotes are hashed after white space, case and
 quote marks are removed: with the quote above them, alone, and line by line.  A quote points
 to the last earlier message that wrote the same passage below the same quote, else the same
-passage, else its lines.  The replies found that way form trees, whose roots name the
+passage, else at least half of its text line by line, so a common line such as a greeting
+decides nothing within a longer quote.  The replies found that way form trees, whose roots name the
 conversations.
 
 Only DataFrame operations are used.  A passage that very many messages quote or write, such
@@ -45,18 +46,22 @@ def _normal(body: Column) -> Column:
 
 
 def _hashed(passages: Column) -> Column:
-    """(run, writes, kind, size, h1, h2) of own passages and first-level quotes and of their lines."""
+    """(run, writes, kind, size, total, h1, h2) of own passages and first-level quotes and of their lines.
+
+    ``total`` is the size of the whole passage.
+    """
 
     def parts(passage: Column, i: Column) -> Column:
         above = F.get(passages, i - 1)
         context = F.when(above["level"] == passage["level"] + 1, _normal(above["body"])).otherwise("")
-        part = lambda kind, body, *more: F.struct(
-            i.alias("run"), (passage["level"] == 0).alias("writes"), F.lit(kind).alias("kind"), F.char_length(body).alias("size"),
+        part = lambda kind, total, body, *more: F.struct(
+            i.alias("run"), (passage["level"] == 0).alias("writes"), F.lit(kind).alias("kind"), F.char_length(body).alias("size"), total.alias("total"),
             F.xxhash64(F.lit(kind), body, *more).alias("h1"), F.xxhash64(body, F.lit(kind), *more).alias("h2"),
         )
-        whole = let(_normal(passage["body"]), lambda body: F.array(part(_IN_CONTEXT, body, context), part(_PASSAGE, body)))
-        lines = F.transform(F.split(passage["body"], "\n"), lambda line: let(_normal(line), lambda body: part(_LINE, body)))
-        return F.when(passage["level"] < 2, F.concat(whole, lines)).otherwise(F.array().cast("array<struct<run:int,writes:boolean,kind:int,size:int,h1:bigint,h2:bigint>>"))
+        lines = lambda total: F.transform(F.split(passage["body"], "\n"), lambda line: let(_normal(line), lambda body: part(_LINE, total, body)))
+        whole = lambda body, total: F.concat(F.array(part(_IN_CONTEXT, total, body, context), part(_PASSAGE, total, body)), lines(total))
+        parsed = let(_normal(passage["body"]), lambda body: let(F.char_length(body), lambda total: whole(body, total)))
+        return F.when(passage["level"] < 2, parsed).otherwise(F.array().cast("array<struct<run:int,writes:boolean,kind:int,size:int,total:int,h1:bigint,h2:bigint>>"))
 
     return F.filter(F.flatten(F.transform(passages, parts)), lambda x: x["size"] > 0)
 
@@ -89,7 +94,8 @@ def link_replies(messages: DataFrame, text: str = "text", message_id: str = "mes
     """(message_id, parent_id) of every message that quotes an earlier one, in whole or in part.
 
     Ids order the messages in time.  A message that quotes several others answers the one it
-    quotes most of; ties go to the later one.
+    quotes most of; ties go to the later one.  Lines count only for a message that wrote at
+    least half of the quote they stand in.
     """
     parts = (
         _passages(messages.select(F.col(message_id).alias("message_id"), F.col(text).alias("text")), "text")
@@ -100,7 +106,8 @@ def link_replies(messages: DataFrame, text: str = "text", message_id: str = "mes
     )
     best = F.max("kind").over(Window.partitionBy("message_id", "run"))
     quotes = _last_writers(parts).withColumn("best", best).where("kind = best")
-    sizes = quotes.groupBy("message_id", "parent_id").agg(F.sum("size").alias("size"))
+    agreed = quotes.groupBy("message_id", "run", "parent_id").agg(F.sum("size").alias("size"), F.max("total").alias("total")).where("2 * size >= total")
+    sizes = agreed.groupBy("message_id", "parent_id").agg(F.sum("size").alias("size"))
     return sizes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("size", "parent_id")).alias("parent_id"))
 
 

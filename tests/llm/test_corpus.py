@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -117,6 +118,26 @@ def test_fingerprint_links_are_complete(spark):
     assert {tuple(r) for r in simhash.fingerprint_links(table, 4).collect()} == want
 
 
+def test_a_dense_cluster_is_joined_by_few_links(spark):
+    rng = random.Random(14)
+    centre = rng.getrandbits(64)
+    values = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for _ in range(900)}
+    values |= {rng.getrandbits(64) for _ in range(300)}
+    table = spark.createDataFrame([(int(np.uint64(v).astype(np.int64)),) for v in values], "fingerprint long").checkpoint()
+    every, few = simhash.fingerprint_links(table, 4), simhash.group_links(table, 4)
+    assert {tuple(r) for r in components(few).collect()} == {tuple(r) for r in components(every).collect()}
+    assert few.count() < len(values) * 10 < every.count()
+
+
+def test_fingerprints_equal_a_bit_by_bit_count(docs):
+    for row in docs.select("text", simhash.fingerprints(F.col("text"), 4).alias("got")).collect():
+        words = re.findall(rb"[^\x20\x09-\x0D]+", (row.text or "").encode().lower())
+        shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x, 42) for x in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert row.got & (2**64 - 1) == want
+
+
 def test_thresholds_satisfy_the_pigeonhole_at_any_size():
     both = np.full((64, 64), 0.25) + np.eye(64) / 4
     for n in (1, 10**4, 10**8, 10**11):
@@ -253,6 +274,16 @@ def test_replies_between_quoted_parts(spark):
     assert {tuple(r) for r in got.collect()} == {(3, 1), (4, 1), (5, 3)}
 
 
+def test_a_common_line_decides_no_reply(spark):
+    # Messages made up for this test.
+    rows = [
+        (1, "Mix the flour with the eggs.\nBake for an hour.\nThanks"), (2, "> Does anybody know when the train to the coast leaves?\n> Thanks\nAt noon."),
+        (3, "> Bake for an hour.\n> Thanks\nHow hot?"),
+    ]
+    got = quoted_threads.link_replies(spark.createDataFrame(rows, "message_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == {(3, 1)}
+
+
 def test_replies_to_repeated_texts(spark):
     # Messages made up for this test: copies of one conversation, and one greeting below different quotes.
     copies = [(10 * i + j, text) for i in range(1, 300) for j, text in enumerate(["Hello", "> Hello\nHi there", ">> Hello\n> Hi there\nBye"])]
