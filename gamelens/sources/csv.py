@@ -21,6 +21,9 @@ from gamelens.schema import LISTINGS_SCHEMA
 # an empty unquoted field (null).  It holds control characters no text export uses.
 EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
 
+# A line that is not empty but holds nothing beyond spaces and control characters.
+SPACE_LINE = r"\A[\x00-\x20]+\z"
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -53,6 +56,7 @@ def read_catalog_csv(
     escape: str = '"',
     keep_empty_strings: bool = False,
     multi_line: bool = False,
+    keep_space_lines: bool = False,
 ) -> DataFrame:
     """Read headered catalogue CSV files.
 
@@ -64,7 +68,14 @@ def read_catalog_csv(
     are dropped and unparsable numbers become null.  ``keep_empty_strings`` keeps a
     quoted empty field as ``''`` instead of null, for exact round trips (a one-column
     file always reads it as null; see ``write_csv``).
+
+    Spark's CSV reader passes over lines that hold only white space as if they were empty.
+    ``keep_space_lines`` returns them too, as rows of nulls, for exact record counts; the
+    files are then read twice.  It can't be combined with ``multi_line``, where such a line
+    may be part of a field.
     """
+    if keep_space_lines and multi_line:
+        raise ValueError("keep_space_lines needs one record per line")
     reader = spark.read.options(**READ_OPTIONS).option("escape", escape)
     if multi_line:
         reader = reader.option("multiLine", "true")
@@ -86,6 +97,9 @@ def read_catalog_csv(
                 for f in df.schema.fields
             ]
         )
+    if keep_space_lines:
+        spaces = spark.read.text(path).where(F.col("value").rlike(SPACE_LINE))
+        df = df.unionByName(spaces.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
     return df
 
 

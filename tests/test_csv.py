@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamelens.plans import csv as P
 from gamelens.sources import csv_lines as L
@@ -36,8 +37,6 @@ def test_csv_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 def test_classification_of_hand_made_lines(spark):
     schema = "id bigint, title string, day string, cost double"
-    from pyspark.sql import types as T
-
     st = T._parse_datatype_string(schema)
     # Made-up export lines covering quoting, blanks and bad numbers.
     lines = [
@@ -129,3 +128,13 @@ def test_a_version_that_fails_half_way_leaves_the_old_one(spark, tmp_path):
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4]
     table.replace(table.read().where("id < 2"))
     assert sorted(r.id for r in table.read().collect()) == [0, 1]
+
+
+def test_lines_of_spaces_are_records(spark, tmp_path):
+    # Made-up export file: an empty line is no record, a line of spaces is one.
+    (tmp_path / "a.csv").write_text('id,title\n1,One\n\n   \n2," "\n\t\n')
+    read = lambda **more: read_catalog_csv(spark, str(tmp_path), T._parse_datatype_string("id bigint, title string"), **more)
+    assert sorted(map(tuple, read().collect())) == [(1, "One"), (2, " ")]
+    assert sorted(map(tuple, read(keep_space_lines=True).collect()), key=str) == [(1, "One"), (2, " "), (None, None), (None, None)]
+    with pytest.raises(ValueError):
+        read(keep_space_lines=True, multi_line=True)
