@@ -2,13 +2,14 @@
 
 Each job streams the table's Parquet file with an available-now trigger into its own
 folder under the job workspace (output table plus checkpoint), waits, and returns the
-final table.  Running a job again over the same files resumes from its checkpoint and
-changes nothing, which is the restart guarantee the jobs are built for; when a file was
-added or replaced, the job starts anew.
+final table.  Running a job again resumes from its checkpoint: the same files change
+nothing, and of a grown table only the added files are read.  When a file that was read
+has been replaced or removed, the job starts anew in a folder of its own.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +24,39 @@ def table_stream_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.[p]arquet"
 
 
+FILE_COLUMNS = ["path", "modificationTime", "length"]
+
+
+def _files_given_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that earlier runs of a job were given, each with the attempt it belongs to."""
+    schema = "path string, modificationTime timestamp, length long, attempt int"
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _folders(spark: SparkSession, job: str, data_dir: str, name: str) -> tuple[str, str]:
-    """Output table and checkpoint of a job, which belong to the table's files as they are now.
+    """Output table and checkpoint of a job's current attempt.
 
-    A stream doesn't notice when a file that it has read is replaced, so changed files get
-    new folders and are read from the start.
+    A stream doesn't notice when a file that it has read is replaced.  The job therefore
+    notes each file before it reads it, and begins a new attempt, with new folders, once a
+    noted file is no longer there as it was.
     """
-    files = spark.read.format("binaryFile").load(table_stream_source(data_dir, name))
-    state = files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
-    root = job_folder(spark, job, f"{data_dir.rstrip('/')}#{state}")
-    return f"{root}/table", f"{root}/checkpoint"
+    root = job_folder(spark, job, data_dir)
+    files = spark.read.format("binaryFile").load(table_stream_source(data_dir, name)).select(FILE_COLUMNS)
+    noted = _files_given_out(spark, f"{root}/files")
+    attempt = noted.agg(F.max("attempt")).first()[0] or 0
+    read = noted.where(F.col("attempt") == attempt)
+    if not read.join(files, FILE_COLUMNS, "left_anti").isEmpty():
+        attempt += 1
+        read = read.limit(0)
+    added = files.join(read, FILE_COLUMNS, "left_anti").withColumn("attempt", F.lit(attempt))
+    if not added.isEmpty():
+        added.write.mode("append").parquet(f"{root}/files")
+    return f"{root}/{attempt}/table", f"{root}/{attempt}/checkpoint"
 
 
 def snapshot_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gamelens.functions.bands import band
 from gamelens.functions.tokens import split_tokens
 from gamelens.schema import LISTINGS_SCHEMA
+from gamelens.streaming.files import read_files
 from gamelens.streaming.sinks import ChangeLog
 
 GENRE_SCHEMA = T.StructType([T.StructField("genre", T.StringType()), T.StructField("count", T.LongType())])
@@ -22,10 +23,7 @@ BAND_SCHEMA = T.StructType([T.StructField("price_range", T.StringType()), T.Stru
 
 
 def read_catalog_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LISTINGS_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return read_files(spark, source, LISTINGS_SCHEMA, max_files)
 
 
 def _run(counts: DataFrame, log: ChangeLog, checkpoint: str, once: bool) -> StreamingQuery:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gamelens.operators.snapshots import delay_seconds, is_late
 from gamelens.schema import SNAPSHOTS_SCHEMA
+from gamelens.streaming.files import read_files
 from gamelens.streaming.sinks import ChangeLog
 
 STATE_COLUMNS = [
@@ -30,10 +31,7 @@ HOURLY_SCHEMA = T.StructType(
 
 def read_feed(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """The crawl feed as a stream of Parquet files under ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(SNAPSHOTS_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return read_files(spark, source, SNAPSHOTS_SCHEMA, max_files)
 
 
 def _start(writer, checkpoint: str, once: bool):

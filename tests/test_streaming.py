@@ -125,15 +125,25 @@ def test_hourly_counts_do_not_depend_on_arrival(spark, odd_dir, tmp_path, order)
     assert_same_rows(SF.read_hourly_counts(spark, args[1]), P.HOURLY_CRAWL_COUNTS_SQL, odd_dir)
 
 
-def test_changed_table_files_are_read_anew(spark, odd_dir, tmp_path):
+def test_only_added_files_are_read_and_replaced_ones_start_anew(spark, odd_dir, tmp_path, monkeypatch):
     listings = spark.read.parquet(f"{odd_dir}/listings.parquet")
     table = str(tmp_path / "listings.parquet")
-    counted = lambda: sum(r["count"] for r in P.streaming_price_ranges(spark, str(tmp_path)).collect())
+    runs, start = [], SC.price_ranges_stream
+    monkeypatch.setattr(SC, "price_ranges_stream", lambda *args: runs.append(start(*args)) or runs[-1])
+
+    def counted_and_read():
+        counted = sum(r["count"] for r in P.streaming_price_ranges(spark, str(tmp_path)).collect())
+        return counted, sum(p.numInputRows for p in runs[-1].recentProgress)
+
     listings.limit(20).write.parquet(table)
-    assert counted() == counted() == 20
-    listings.limit(30).write.mode("append").parquet(table)
-    assert counted() == 50
+    assert counted_and_read() == (20, 20)
+    assert counted_and_read() == (20, 0)
+    listings.limit(30).coalesce(1).write.mode("append").parquet(table)
+    [added] = [f for f in os.listdir(table) if f.endswith(".parquet") and spark.read.parquet(f"{table}/{f}").count() == 30]
+    os.utime(f"{table}/{added}", (1e9, 1e9))  # an old file that arrives late
+    assert counted_and_read() == (50, 30)
     listings.limit(70).write.mode("overwrite").parquet(table)
-    assert counted() == 70
+    assert counted_and_read() == (70, 70)
+    assert counted_and_read() == (70, 0)
     with pytest.raises(AnalysisException):
         P.streaming_price_ranges(spark, str(tmp_path / "missing"))
