@@ -1,14 +1,15 @@
 """Benchmark passages in a corpus, found by latent semantic retrieval and then checked word by word.
 
-The benchmark items are TF-IDF vectors over their own vocabulary, weighted by document
-frequencies of the whole corpus.  A randomised singular value decomposition of them gives
+The benchmark items, long ones in parts, are TF-IDF vectors over their own vocabulary, weighted
+by document frequencies of the whole corpus.  A randomised singular value decomposition of them gives
 a latent space; every passage of every document is projected into it and compared with all
-items by cosine.  Candidates are verified by the longest common subsequence of their words,
+of them by cosine.  Candidates are verified by the longest common subsequence of their words,
 and looser matches also by the item's answer, which catches paraphrases and leaves texts
 alone that merely share a topic.
 
-The benchmark is the query set: it is taken in blocks of bounded size, each sent to the
-tasks once, so the corpus is never shuffled.
+The benchmark is the query set: it is taken in portions of bounded size, each sent to the
+tasks once, so the corpus is never shuffled.  A portion costs two readings of the corpus and
+holds several latent spaces.
 """
 
 from __future__ import annotations
@@ -16,17 +17,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Benchmark items searched for in one pass over the corpus, about; the latent space has a dimension for each.
+#: Items, or parts of long ones, in a latent space, which has a dimension for each.
 BLOCK_ITEMS = 256
+#: Items and parts searched for in one reading of the corpus, about.
+PORTION_ITEMS = 4096
+#: Words of an item above which it is searched for in parts.
+PART_WORDS = 64
 #: Words of a passage; passages start every half of that.
 PASSAGE_WORDS = 48
-#: Terms that describe an item: its rarest ones in the corpus.
+#: Terms that describe an item or part: its rarest ones in the corpus.
 ITEM_TERMS = 12
 #: Texts compared with the items at once, which bounds a task's memory.
 SEARCHED_TEXTS = 500
@@ -104,17 +110,23 @@ def common_subsequence(item: list[bytes], passage: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-class Searcher:
-    """Finds the items of one block in texts."""
+def item_parts(words: list[bytes]) -> list[list[bytes]]:
+    """An item's words in parts of equal length, about, none above the limit."""
+    count = -(-len(words) // PART_WORDS)
+    return [words[len(words) * i // count : len(words) * (i + 1) // count] for i in range(count)]
+
+
+class LatentSpace:
+    """A latent space with the items, or parts of items, that it was made for."""
 
-    def __init__(self, items: list[tuple[object, list[bytes], list[bytes]]], column: dict[bytes, int], weight: np.ndarray, terms: np.ndarray) -> None:
-        self.items, self.column = items, column
+    def __init__(self, parts: list[tuple[int, list[bytes]]], column: dict[bytes, int], weight: np.ndarray, terms: np.ndarray) -> None:
+        self.item, self.column = [i for i, _ in parts], column
         self.terms = (terms * weight[:, None]).astype(np.float32)
-        latent = _matrix([x[1] for x in items], column, weight) @ terms
+        latent = _matrix([words for _, words in parts], column, weight) @ terms
         self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
     def candidates(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, int, float]]:
-        """text, first word, item and cosine of every passage close to an item."""
+        """text, first word, item and cosine of every passage close to an item or part."""
         step = PASSAGE_WORDS // 2
         first_cell = np.append(0, np.cumsum([len(words) // step + 2 for words in texts]))
         cells, terms = [], []
@@ -134,13 +146,21 @@ class Searcher:
         cosine = (passages @ self.latent.T) / length[:, None]
         rows, near = np.nonzero(cosine >= MIN_COSINE)
         text = np.searchsorted(first_cell, place[rows], side="right") - 1
-        yield from zip(text.tolist(), ((place[rows] - first_cell[text]) * step).tolist(), near.tolist(), cosine[rows, near].tolist())
+        items = [self.item[part] for part in near.tolist()]
+        yield from zip(text.tolist(), ((place[rows] - first_cell[text]) * step).tolist(), items, cosine[rows, near].tolist())
+
+
+class Searcher:
+    """Finds the items of one portion of the benchmark in texts."""
+
+    def __init__(self, items: list[tuple[object, list[bytes], list[bytes]]], spaces: list[LatentSpace]) -> None:
+        self.items, self.spaces = items, spaces
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, object, float, float, bool]]:
         """text, item id, cosine, share of the item's words and answer found, for each item in a text."""
         split = [tokens(x) for x in texts]
         best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-        for text, start, i, cosine in self.candidates(split):
+        for text, start, i, cosine in chain.from_iterable(space.candidates(split) for space in self.spaces):
             _, item, answer = self.items[i]
             around = split[text][max(0, start - len(item)) : start + PASSAGE_WORDS + len(item)]
             shared = common_subsequence(item, around) / len(item)
@@ -157,33 +177,45 @@ def _answer(text: str | None) -> list[bytes]:
     return sentences[-1] if len(sentences) > 1 else []
 
 
+def _searcher(docs: DataFrame, items: list[tuple[object, list[bytes], list[bytes]]], text: str, block_items: int) -> Searcher:
+    """The latent spaces of the items, after one count of their words in the corpus."""
+    n, frequency = document_frequencies(docs, {w for x in items for w in x[1]}, text)
+    parts = [(i, words) for i, x in enumerate(items) for words in item_parts(x[1])]
+    spaces, blocks = [], -(-len(parts) // block_items)
+    for block in (parts[i::blocks] for i in range(blocks)):
+        rarest = (sorted(set(words), key=lambda w: (frequency.get(w, 0), w))[:ITEM_TERMS] for _, words in block)
+        column = {w: i for i, w in enumerate(sorted(set(chain.from_iterable(rarest))))}
+        weight = np.array([np.log((n + 1) / (frequency.get(w, 0) + 0.5)) for w in column], np.float32)
+        table = docs.sparkSession.createDataFrame([(b" ".join(words).decode(),) for _, words in block], "text string")
+        spaces.append(LatentSpace(block, column, weight, latent_terms(table, column, weight, min(len(block), len(column)))))
+    return Searcher(items, spaces)
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", block_items: int = BLOCK_ITEMS,
+    portion_items: int = PORTION_ITEMS,
 ) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, cosine, shared, answer_found.
 
     ``benchmark`` has item_id, text and, if known, answer; without one an item's last sentence
-    stands for its answer.  Whole texts are searched.  Items and documents without words match
-    nothing; repeated rows are searched each for itself; empty tables give no rows.
+    stands for its answer.  Whole texts are searched for whole items of any length.  Items and
+    documents without words match nothing; repeated rows are searched each for itself; empty
+    tables give no rows.
     """
     known = "answer" in benchmark.columns
     rows = benchmark.select("item_id", "text", *["answer"] * known).where(F.col("text").isNotNull()).distinct()
-    blocks = max(1, -(-rows.count() // block_items))
-    place = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    size = rows.agg(F.sum(F.size(F.split("text", r"\s+")) / PART_WORDS + 1)).first()[0] or 0
+    portions = max(1, int(-(-size // portion_items)))
+    place = F.pmod(F.xxhash64("item_id", "text"), F.lit(portions))
     schema = MATCHES.format(id=docs.schema[doc_id].dataType.simpleString(), item=benchmark.schema["item_id"].dataType.simpleString())
     found = [docs.sparkSession.createDataFrame([], schema)]
-    for block in range(blocks):
-        part = rows.where(place == block)
-        items = [(x["item_id"], tokens(x["text"]), tokens(x["answer"]) if known else _answer(x["text"])) for x in part.collect()]
+    for portion in range(portions):
+        part = rows.where(place == portion).orderBy("text", "item_id").collect()
+        items = [(x["item_id"], tokens(x["text"]), tokens(x["answer"]) if known else _answer(x["text"])) for x in part]
         items = [x for x in items if x[1]]
         if not items:
             continue
-        n, frequency = document_frequencies(docs, {w for x in items for w in x[1]}, text)
-        rarest = [sorted(set(x[1]), key=lambda w: (frequency.get(w, 0), w))[:ITEM_TERMS] for x in items]
-        column = {w: i for i, w in enumerate(sorted({w for x in rarest for w in x}))}
-        weight = np.array([np.log((n + 1) / (frequency.get(w, 0) + 0.5)) for w in column], np.float32)
-        terms = latent_terms(part, column, weight, min(len(items), len(column)))
-        searcher = Searcher(items, column, weight, terms)
+        searcher = _searcher(docs, items, text, block_items)
 
         def search(batches: Iterator[pd.DataFrame], searcher: Searcher = searcher) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -190,6 +190,29 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(600)}
 
 
+def test_long_and_reworded_items_are_found(spark):
+    rng = random.Random(21)
+    names = ["".join(rng.choice("abcdefghijklm") for _ in range(6)) for _ in range(3000)]
+    filler = lambda: " ".join(rng.choices(WORDS + names, k=rng.randint(0, 120)))
+    items = [rng.choices(WORDS, k=n // 3) + rng.choices(names, k=n - n // 3) for n in (12, 24, 64, 65, 100, 250, 600) for _ in range(15)]
+    for item in items:
+        rng.shuffle(item)
+
+    def reworded(item):
+        changed = set(rng.sample(range(len(item)), len(item) // 5))
+        return ["reworded" if i in changed else word for i, word in enumerate(item)]
+
+    rows = [(i, f"{filler()} {' '.join(x)} {filler()}") for i, x in enumerate(items)]
+    rows += [(1000 + i, f"{filler()} {' '.join(reworded(x))} {filler()}") for i, x in enumerate(items)] + [(2000 + i, filler()) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    for sizes in ({}, {"block_items": 64, "portion_items": 300}):
+        found = [(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(table, benchmark, **sizes).collect()]
+        assert len(found) == len(set(found)) and all(doc % 1000 == item and doc < 2000 for doc, item in found)
+        assert sum(doc < 1000 for doc, _ in found) == len(items)
+        assert sum(doc >= 1000 for doc, _ in found) >= 0.9 * len(items)
+
+
 def test_merge_replay_equals_the_library(docs):
     ranks = path("byte_bpe_multi_50k.tiktoken")
     merges = byte_bpe.Merges(open(ranks, "rb").read())
