@@ -258,11 +258,11 @@ LIMIT 20
 
 # Report name -> (builder over the listings DataFrame, single file).  The name is also
 # the folder the report is saved in.  Reports whose size is bounded whatever the data
-# (tag vocabularies, bands, years, top ten) are saved as one part file; per-game and
-# per-developer reports keep their parallelism, in sorted part-file order.
+# (bands, years, top ten) are saved as one part file; the others, whose names and tags are
+# free text, keep their parallelism, in sorted part-file order.
 REPORTS = {
-    "genre_counts": (lambda df: R.tag_counts(df, "genres", "genre"), True),
-    "platform_counts": (lambda df: R.tag_counts(df, "platforms", "platform"), True),
+    "genre_counts": (lambda df: R.tag_counts(df, "genres", "genre"), False),
+    "platform_counts": (lambda df: R.tag_counts(df, "platforms", "platform"), False),
     "rating_ratio": (R.rating_ratio, False),
     "price_ranges": (lambda df: R.band_counts(df), True),
     "developer_counts": (lambda df: R.group_counts(df, "developer"), False),
@@ -272,7 +272,7 @@ REPORTS = {
     "top_owners": (lambda df: R.top_by_range(df, order="text"), True),
     "developer_avg_price": (lambda df: R.group_mean(df, "developer", "price", "avg_price"), False),
     "english_games": (lambda df: R.flagged(df), False),
-    "category_avg_price": (lambda df: R.tag_mean(df, "categories", "price", "avg_price", "category"), True),
+    "category_avg_price": (lambda df: R.tag_mean(df, "categories", "price", "avg_price", "category"), False),
     "achievement_ratings": (R.achievement_ratings, False),
 }
 
