@@ -163,6 +163,8 @@ class Searcher:
         for text, start, i, cosine in chain.from_iterable(space.candidates(split) for space in self.spaces):
             _, item, answer = self.items[i]
             around = split[text][max(0, start - len(item)) : start + PASSAGE_WORDS + len(item)]
+            if sum(map(set(around).__contains__, item)) / len(item) < PARAPHRASE_SHARE:
+                continue  # too few of its words are there in any order
             shared = common_subsequence(item, around) / len(item)
             answered = bool(answer) and common_subsequence(answer, around) == len(answer)
             if shared >= COPY_SHARE or shared >= PARAPHRASE_SHARE and answered:
