@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gamelens.operators.ranks import rank_correlation
 from gamelens.operators.similarity import similar_items
 from gamelens.plans import relations as P
 from gamelens.sources.tables import read_listings
+from gamelens.workspace import checkpoint_root
 from tests.conftest import assert_same_rows
 
 CASES = [(P.tag_associations, P.TAG_ASSOCIATIONS_SQL), (P.measure_correlations, P.MEASURE_CORRELATIONS_SQL)]
@@ -63,6 +65,15 @@ def test_common_rare_and_equal_token_sets(spark):
     assert similar_items(items.where("item = 5000")).count() == 0
 
 
+def test_similar_items_take_little_disk(spark):
+    sets = spark.range(20_000).select(F.col("id").alias("item"), F.array(*[(F.xxhash64("id", F.lit(i)) % 50).cast("string") for i in range(6)]).alias("tokens"))
+    root = Path(checkpoint_root(spark))
+    used = lambda: sum(x.stat().st_size for x in root.rglob("*") if x.is_file())
+    before = used()
+    assert similar_items(sets.withColumn("tokens", F.array_distinct("tokens"))).count() == 200_000
+    assert used() - before < 200 * 20_000
+
+
 def test_rank_correlation_with_ties_and_constant_measures(spark):
     rng = random.Random(7)
     rows = [(rng.randint(0, 9), rng.choice([None, 1, 2, 3]), 4) for _ in range(200)] + [(None, 1, 4)]
