@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -37,26 +38,39 @@ _RUNS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
 _NONE = np.iinfo(np.int64).max
 
 
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> list[bytes]:
+    """The bytes of every token id, all that decoding needs."""
+    ranks = _ranks(rank_file)
+    tokens = [b""] * (max(ranks.values()) + 2)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 class Merges:
-    """The vocabulary of a rank file and every pair of its tokens that joins to another token."""
+    """The ranks of a rank file and every pair of its tokens that joins to another token."""
 
     def __init__(self, rank_file: bytes) -> None:
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.size = max(self.ranks.values()) + 2  # one id is free, for "no neighbour"
-        self.tokens = [b""] * self.size
+        self.ranks = ranks = _ranks(rank_file)
+        self.size = max(ranks.values()) + 2  # one id is free, for "no neighbour"
         self.bytes = np.zeros(256, np.int64)
-        pairs = []
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+        keys, merged = array("q", [_NONE]), array("q", [_NONE])  # far smaller than lists of numbers
+        for token, rank in ranks.items():
             if len(token) == 1:
                 self.bytes[token[0]] = rank
             for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs.append((left * self.size + right, rank))
-        pairs.sort()
-        self.keys, self.merged = (np.array(x, np.int64) for x in zip(*pairs, (_NONE, _NONE)))
+                    keys.append(left * self.size + right)
+                    merged.append(rank)
+        order = np.argsort(keys)
+        self.keys, self.merged = np.array(keys)[order], np.array(merged)[order]
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left * self.size + right
@@ -116,11 +130,6 @@ def _distinct(ordered: np.ndarray) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
 
 
-@lru_cache(maxsize=2)
-def _merges(rank_file: bytes) -> Merges:
-    return Merges(rank_file)
-
-
 class Encoder(RunCache):
     """Encodes texts by replaying merges over the runs not met before."""
 
@@ -138,7 +147,22 @@ class Encoder(RunCache):
 @lru_cache(maxsize=1)
 def _encoder(rank_file: bytes, pattern: str) -> Encoder:
     """One memory of runs for all tasks of a Python worker."""
-    return Encoder(_merges(rank_file), pattern)
+    return Encoder(Merges(rank_file), pattern)
+
+
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    ids = encoder.encode(texts.to_pylist())
+    offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+
+def _decoded(rank_file: bytes, lists: pa.Array) -> pa.Array:
+    token = _tokens(rank_file).__getitem__
+    return pa.array([None if x is None else b"".join(map(token, x)) for x in lists.to_pylist()], pa.binary())
+
+
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS))
 
 
 def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -152,11 +176,7 @@ def encode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column
     @F.arrow_udf("array<int>")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(rank_file, pattern)
-        for texts in batches:
-            for at in range(0, len(texts), TEXTS):
-                ids = encoder.encode(texts.slice(at, TEXTS).to_pylist())
-                offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-                yield pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+        yield from (_encoded(encoder, texts) for texts in _parts(batches))
 
     return column(text)
 
@@ -167,9 +187,20 @@ def decode(ids: Column, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = _merges(rank_file).tokens.__getitem__
-        for lists in batches:
-            for at in range(0, len(lists), TEXTS):
-                yield pa.array([None if x is None else b"".join(map(token, x)) for x in lists.slice(at, TEXTS).to_pylist()], pa.binary())
+        yield from (_decoded(rank_file, lists) for lists in _parts(batches))
 
     return column(ids)
+
+
+def encode_and_decode(text: Column, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` as by ``encode`` and ``decoded`` as by ``decode`` of these ids, in one Python worker a task instead of two."""
+    rank_file = Path(rank_path).read_bytes()
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(rank_file, pattern)
+        for texts in _parts(batches):
+            ids = _encoded(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, _decoded(rank_file, ids)], ["ids", "decoded"])
+
+    return column(text)

@@ -63,11 +63,11 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_digests(docs: DataFrame, rank_path: str, keep_ids: bool = False) -> DataFrame:
     """Token count and digests of every document, and with ``keep_ids`` the token ids too."""
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), rank_path).alias("ids"))
+    encoded = docs.select("doc_id", byte_bpe.encode_and_decode(F.col("text"), rank_path).alias("found")).select("doc_id", "found.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), rank_path), 256).alias("decoded_sha256"), *["ids"] * keep_ids,
+        F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"] * keep_ids,
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -227,6 +228,23 @@ def test_merge_replay_equals_the_library(docs):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_texts_are_encoded_and_decoded_by_one_worker(docs):
+    ranks = path("byte_bpe_multi_50k.tiktoken")
+    digests = jobs.encoded_digests(docs, ranks, keep_ids=True)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    apart = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    assert digests.select("doc_id", "ids").exceptAll(apart).isEmpty() and digests.count() == apart.count()
+
+
+def test_reading_merges_takes_little_memory():
+    ranks = open(path("byte_bpe_multi_50k.tiktoken"), "rb").read()
+    tracemalloc.start()
+    byte_bpe.Merges(ranks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6, peak
+
+
 def test_token_files(spark, docs, empty, tmp_path):
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     assert (token_files.unpack(*token_files.pack(values), len(values)) == values).all()
