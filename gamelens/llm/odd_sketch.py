@@ -32,6 +32,8 @@ SAMPLES = BITS = 2048
 LEADERS = 4
 #: Standard deviations by which a sketch may miss the similarity before a pair is dropped unchecked.
 DEVIATIONS = 5
+#: Bits by which documents are preselected before their texts are exchanged.
+PLACES = 1 << 24
 _BLOCK = 1 << 16
 _random = np.random.default_rng(20)
 _MASKS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -157,6 +159,19 @@ def _confirmed(pairs: DataFrame, full_sets: DataFrame, percent: int) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("hashes_a", "hashes_b")).select("a", "b").checkpoint()
 
 
+def _narrowed(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents whose id may be a first_id of ``members``, and few others.
+
+    Ids are looked up in a bitmap of fixed size, so that most texts need not be exchanged.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(PLACES)) + 1
+    bitmaps = members.groupBy(F.bitmap_bucket_number(place("first_id")).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("first_id"))).alias("bits"))
+    at = F.bitmap_bit_position(place("id"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place("id")) == F.col("bucket"))
+    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """node and hashes of the given sets, read from the text of a document that has each."""
 
@@ -166,7 +181,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataF
             right = [xxhash.xxh3_128_hexdigest(x) == key for x, key in zip(sets, batch["set_key"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], ["node", "hashes"]).filter(pa.array(right, pa.bool_()))
 
-    named = docs.join(members.select("node", "first_id", "set_key"), F.col("id").eqNullSafe(F.col("first_id")))
+    named = _narrowed(docs, members).join(members.select("node", "first_id", "set_key"), F.col("id").eqNullSafe(F.col("first_id")))
     return named.select("node", "set_key", "text").mapInArrow(read, "node long, hashes binary").dropDuplicates(["node"]).checkpoint()
 
 

@@ -66,3 +66,11 @@ def test_sketches_of_sets_at_the_limit_stay(spark):
     pairs = spark.createDataFrame(rows, f"a {side}, b {side}")
     pairs = pairs.withColumns({name: F.col(name).withField("sketch", odd_sketch._words(f"{name}.sketch")) for name in "ab"})
     assert pairs.where(~odd_sketch._may_be_similar("a", "b", 0.75)).count() == 0
+
+
+def test_few_texts_are_exchanged_for_the_full_sets(spark):
+    docs = spark.range(-5000, 5000).select("id", F.lit("text").alias("text")).unionAll(spark.sql("select null, 'text'"))
+    members = docs.where("id % 100 = 0 or id is null").select(F.col("id").alias("first_id"))
+    found = [r.id for r in odd_sketch._narrowed(docs, members).collect()]
+    assert {None, *range(-5000, 5000, 100)} <= set(found) and len(found) == len(set(found)) < 150
+    assert odd_sketch._narrowed(docs, members.limit(0)).count() == 0
